@@ -49,7 +49,7 @@ def utc_hour_minute(ms: Column) -> Column:
 
 def wall_clock(ms: Column, tz: str = "UTC") -> Column:
     """The wall-clock ``TIMESTAMP_NTZ`` of an instant in zone ``tz``."""
-    utc = F.timestampadd("MILLISECOND", ms, _epoch_ntz())
+    utc = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -119,3 +119,20 @@ def day_range_ntz(date) -> tuple[_dt.datetime, _dt.datetime]:
     d = as_date(date)
     start = _dt.datetime(d.year, d.month, d.day)
     return start, start + _dt.timedelta(days=1)
+
+
+def wall_clock_to_epoch_ms(ntz: Column) -> Column:
+    """Milliseconds since 1970-01-01 00:00 of a wall-clock ``TIMESTAMP_NTZ``,
+    reading it as UTC (independent of the session time zone)."""
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), ntz)
+
+
+def wall_clock_as_instant(ntz: Column) -> Column:
+    """A wall-clock time placed on the UTC time line, as a TIMESTAMP; used
+    where Spark needs an instant (watermarks, event-time windows)."""
+    return F.timestamp_millis(wall_clock_to_epoch_ms(ntz))
+
+
+def instant_as_wall_clock(ts: Column) -> Column:
+    """Inverse of :func:`wall_clock_as_instant`."""
+    return wall_clock(F.unix_millis(ts))

@@ -120,14 +120,17 @@ def order_message(fields: Column) -> Column:
 def order_rejects(entries: DataFrame) -> DataFrame:
     """Inserted order rows that cannot be typed, with the first failing reason:
     ``no_id``, ``bad_create_time`` or ``bad_amount``.  No values are shown."""
-    r = row_changes(entries, ORDER_TABLE, ["INSERT"])
+    return insert_rejects(row_changes(entries, ORDER_TABLE, ["INSERT"])).distinct()
+
+
+def insert_rejects(r: DataFrame) -> DataFrame:
+    """Reject reasons of exploded order inserts (``entry_id, row_no, after``), copies kept."""
     a = F.col("after")
     amount_text = image_value(a, "total_amount")
     reason = (F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
                .when(parse_wall_clock(image_value(a, "create_time")).isNull(), F.lit("bad_create_time"))
                .when(amount_text.isNotNull() & ~amount_text.rlike(DECIMAL_NUMBER), F.lit("bad_amount")))
-    return (r.select("entry_id", "row_no", reason.alias("reason"))
-             .where(F.col("reason").isNotNull()).distinct())
+    return r.select("entry_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def feed_changes(entries: DataFrame, table: str) -> DataFrame:

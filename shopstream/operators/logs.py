@@ -114,15 +114,16 @@ def parse_event_logs(logs: DataFrame, tz: str = "UTC") -> DataFrame:
         "log_date").distinct()
 
 
-def log_rejects(logs: DataFrame) -> DataFrame:
+def log_rejects(logs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantine list: ``unparseable`` bodies (NULL, blank, not a JSON object)
     and start-ups with ``no_mid`` (absent, null, not text or empty).  A mid with
-    a leading space is not rejected.  One row per ``log_offset``."""
+    a leading space is not rejected.  One row per ``log_offset``; pass
+    ``dedupe=False`` when copies were already dropped upstream (streams)."""
     p = parse_logs(logs)
     reason = (F.when(~F.col("parsed"), F.lit("unparseable"))
                .when(F.col("is_startup") & ~F.col("mid_is_text"), F.lit("no_mid")))
-    return (p.select("log_offset", reason.alias("reason"), "body")
-             .where(F.col("reason").isNotNull()).distinct())
+    out = p.select("log_offset", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+    return out.distinct() if dedupe else out
 
 
 def stage_row_counts(logs: DataFrame) -> DataFrame:
