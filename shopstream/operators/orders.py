@@ -123,7 +123,12 @@ def derive_payments(orders: DataFrame, date) -> DataFrame:
     paid = orders.where((F.col("order_status") == "2") & (on_day("create_time") | on_day("operate_time")))
     return paid.select(F.col("id").alias("order_id"), "out_trade_no", "user_id",
                        F.col("total_amount").cast("decimal(16,2)").alias("total_amount"),
-                       F.coalesce("operate_time", "create_time").alias("payment_time"))
+                       payment_time(F.col("operate_time"), F.col("create_time")).alias("payment_time"))
+
+
+def payment_time(operate_time, create_time):
+    """The time of a payment: the order's operate time, or else its create time."""
+    return F.coalesce(operate_time, create_time)
 
 
 def first_order_flag(orders: DataFrame) -> DataFrame:

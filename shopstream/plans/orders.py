@@ -365,3 +365,33 @@ FROM days LEFT JOIN s USING (day) LEFT JOIN n USING (day) LEFT JOIN o USING (day
 
 
 REALTIME_TOTAL_SQL, DAILY_METRICS_SQL = _dashboard_sql()
+
+
+CDC_ORDER_RELAY_SQL = f"""
+WITH x AS (SELECT DISTINCT entry_id, row_no, r.after_columns AS a
+           FROM {changes_sql('order_info', "'INSERT'")})
+SELECT entry_id, row_no,
+       map_from_entries(list_transform(a, lambda c: {{'key': string_split(c.name, '_')[1] || array_to_string(
+           list_transform(string_split(c.name, '_')[2:], lambda p: upper(substring(p, 1, 1)) || lower(substring(p, 2))), ''),
+           'value': coalesce(c.value, '')}})) AS fields
+FROM x"""
+
+
+def business_table_load(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                        mode: str = "overwrite", truncate: bool = False) -> DataFrame:
+    """Load the nine business tables found below ``base_dir`` into typed tables
+    below ``target_dir`` (default: a fresh folder under the checkpoint folder)
+    and report the rows each table holds afterwards."""
+    from pyspark.sql import functions as F
+    from shopstream.schemas import BUSINESS_TABLES
+    from shopstream.session import new_run_dir
+    from shopstream.sources.tables import business_table_load as load, table_path
+    target_dir = target_dir or new_run_dir(spark, "business_table_load")
+    out = None
+    for name in BUSINESS_TABLES:
+        raw = spark.read.parquet(table_path(spark, base_dir, name))
+        load(raw, name, f"{target_dir}/{name}", mode=mode, truncate=truncate)
+        loaded = read_table(spark, target_dir, name).agg(F.count(F.lit(1)).alias("rows"))
+        row = loaded.select(F.lit(name).alias("table_name"), "rows", F.lit(mode).alias("mode"))
+        out = row if out is None else out.unionByName(row)
+    return out

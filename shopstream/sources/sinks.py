@@ -59,3 +59,22 @@ def write_new_version(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v={nxt}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def keyed_upsert(old: DataFrame, new: DataFrame, id_col: str, order_cols=None) -> DataFrame:
+    """Rows of ``old`` replaced by ``new`` on ``id_col``: the last row per id in
+    ``new`` (by ``order_cols`` when given) wins, other ids keep their old row.
+    Write the result with :func:`write_new_version`, never over ``old``."""
+    from pyspark.sql import functions as F
+    if order_cols:
+        cols = [c for c in new.columns if c != id_col]
+        last = F.max_by(F.struct(*cols), F.struct(*order_cols)).alias("_v")
+        new = new.groupBy(id_col).agg(last).select(id_col, "_v.*")
+    kept = old.join(new.select(id_col), id_col, "left_anti")
+    return kept.unionByName(new.select(*old.columns))
+
+
+def serving_scan(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a serving table (the DAU or order table) with its declared schema;
+    filters on its partition column prune whole folders."""
+    return spark.read.schema(schema).parquet(path)

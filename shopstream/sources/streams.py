@@ -63,3 +63,22 @@ def topic_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     if fmt == "kafka":
         return writer.format("kafka").options(**(options or {})).start()
     return writer.format(fmt).options(**(options or {})).partitionBy("topic").start(path)
+
+
+def log_ingest(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Read landed log requests: one per line, either a form body
+    ``log=<url-encoded JSON>`` or the JSON itself.  Returns ``body`` (the
+    decoded JSON text) and ``raw`` (the line); undecodable lines keep a NULL
+    body so they reach the rejects output instead of failing the job."""
+    reader = spark.readStream if stream else spark.read
+    lines = reader.text(path)
+    value = F.col("value")
+    form = value.startswith("log=")
+    body = F.when(form, F.try_url_decode(F.substring(value, 5, 1 << 30))).otherwise(value)
+    return lines.select(body.alias("body"), value.alias("raw"))
+
+
+def cdc_source(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False) -> DataFrame:
+    """Read decoded change entries (Parquet or JSON lines) with the declared schema."""
+    reader = (spark.readStream if stream else spark.read).schema(schemas.CHANGE_ENTRIES)
+    return reader.format(fmt).load(path)
