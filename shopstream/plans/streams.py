@@ -36,14 +36,14 @@ def run_dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_
 def dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """The DAU table the streaming job appends: first start-up per device and UTC day."""
     run = run_dau_stream(spark, base_dir, late_days)
-    return spark.read.schema(jobs.DAU_SCHEMA).parquet(run.outputs["dau"]).select(*jobs.DAU_SCHEMA.fieldNames())
+    return jobs.read_dau_table(spark, run.outputs["dau"])
 
 
 def late_startups_dropped(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """Start-ups the streaming de-duplication dropped as later than its horizon,
     with the number of device-days it kept."""
     run = run_dau_stream(spark, base_dir, late_days)
-    kept = spark.read.schema(jobs.DAU_SCHEMA).parquet(run.outputs["dau"])
+    kept = jobs.read_dau_table(spark, run.outputs["dau"])
     return kept.agg(F.count(F.lit(1)).alias("kept")).select(
         F.lit(run.dropped_by_watermark(0)).cast("long").alias("dropped"), "kept",
         F.lit(late_days).alias("late_days"))
@@ -89,8 +89,7 @@ def order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order table the streaming job appends: typed, masked, one row per order id."""
     out = new_run_dir(spark, "order_stream")
     run = jobs.start_order_stream(_entries(spark, base_dir), out).await_all()
-    return spark.read.schema(jobs.ORDER_STREAM_SCHEMA).parquet(run.outputs["orders"]) \
-        .select(*jobs.ORDER_STREAM_SCHEMA.fieldNames())
+    return jobs.read_order_table(spark, run.outputs["orders"])
 
 
 def stream_order_amount_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:

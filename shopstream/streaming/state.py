@@ -2,66 +2,44 @@
 
 Spark's ``dropDuplicates`` keeps whichever copy of a key it meets first in a
 micro-batch, and after a shuffle that order is arbitrary.  The jobs here must
-keep the row with the smallest stream position, so :func:`keep_first` does
-the choice in a small grouped-state function: per key and micro-batch it
-takes the minimum position, emits it if the key was never emitted, and lets
-an event-time watermark evict keys whose time has closed.  State therefore
-stays bounded by the lateness horizon, survives restarts in the checkpoint,
-and rows that arrive behind the watermark are counted by Spark as
-``numRowsDroppedByWatermark``.
+keep the row with the smallest stream position.
+
+:func:`first_per_key` is a streaming aggregation (JVM only, with partial
+aggregation before the shuffle) that keeps ``min_by(row, position)`` per key
+and the batch time at which the key was first seen; in update mode, keys
+whose first-seen time is the current batch are exactly the new keys.  The key
+contains the event-time column, so the watermark evicts closed keys: state
+stays bounded by the horizon, survives restarts in the checkpoint, and rows
+behind the watermark are counted by Spark as ``numRowsDroppedByWatermark``.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-CLOCK_MS = "_clock_ms"
 CLOCK = "_clock"
 
 
-def with_clock(df: DataFrame, clock_ms) -> DataFrame:
-    """Attach an event-time clock (epoch ms) as ``_clock_ms`` and as a TIMESTAMP ``_clock``."""
-    return df.withColumn(CLOCK_MS, clock_ms).withColumn(CLOCK, F.timestamp_millis(F.col(CLOCK_MS)))
-
-
-def keep_first(df: DataFrame, keys, position, delay: str, columns) -> DataFrame:
-    """Emit, once per key, the row with the smallest ``position`` (a column or
-    a list of columns compared in order).
+def first_per_key(df: DataFrame, event_time: str, delay: str, keys, position, columns) -> DataFrame:
+    """New keys of this micro-batch with their row of smallest ``position``.
 
-    ``df`` must carry the clock columns of :func:`with_clock`.  Rows whose
-    clock is behind the watermark (the newest clock of earlier batches minus
-    ``delay``) are dropped before the state is consulted; a key's state is
-    removed once the watermark passes the clock of its emitted row.
+    ``event_time`` (a TIMESTAMP column, also a grouping key) carries the
+    watermark with ``delay``.  Run the result in ``update`` output mode: a key
+    is emitted only in the micro-batch where it first appears.  The stream
+    must arrive in position order for the kept row to be the smallest overall.
     """
-    columns = list(columns)
+    rest = [c for c in columns if c not in keys and c != event_time]
     order = [position] if isinstance(position, str) else list(position)
-    out_schema = df.select(*columns).schema
-
-    def first_row(key, batches: Iterator, state) -> Iterator:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cand = pdf.nsmallest(1, order, keep="first")
-            if best is None or tuple(cand[order].iloc[0]) < tuple(best[order].iloc[0]):
-                best = cand
-        if best is None or state.exists:
-            return
-        state.update((True,))
-        state.setTimeoutTimestamp(int(best[CLOCK_MS].iloc[0]))
-        yield best[columns]
-
-    return (df.withWatermark(CLOCK, delay)
-              .groupBy(*keys)
-              .applyInPandasWithState(first_row, out_schema, "emitted boolean", "append",
-                                      GroupStateTimeout.EventTimeTimeout))
+    # current_timestamp() is the micro-batch's time: fixed within a batch,
+    # rising across batches and reused when a batch is replayed.
+    agg = (df.withColumn("_batch_time", F.current_timestamp())
+             .withWatermark(event_time, delay)
+             .groupBy(event_time, *keys)
+             .agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"),
+                  F.min("_batch_time").alias("_first_seen")))
+    fresh = agg.where(F.col("_first_seen") == F.current_timestamp())
+    return fresh.select(*keys, "_first.*").select(*[c for c in columns if c != event_time])
 
 
 def drop_copies(df: DataFrame, keys, position: str, horizon: int) -> DataFrame:

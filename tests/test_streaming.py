@@ -63,7 +63,7 @@ def test_daily_dedup_across_batches_and_restarts(spark, scratch):
         progress = [p for p in run.queries[0].recentProgress if p.stateOperators]
         if progress:
             last_state_rows = progress[-1].stateOperators[0].numRowsTotal
-    got = spark.read.schema(jobs.DAU_SCHEMA).parquet(os.path.join(out, "dau")).collect()
+    got = jobs.read_dau_table(spark, os.path.join(out, "dau")).collect()
     pairs = sorted((r.mid, r.log_date.day) for r in got)
     assert pairs == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2), ("d", 1), ("e", 3), ("f", 3), ("g", 3)]
     b = [r for r in got if r.mid == "b"][0]
@@ -129,7 +129,7 @@ def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
         pq.write_table(pa.Table.from_pylist(b, schema=arrow_schema), os.path.join(src, f"b{n}.parquet"))
     stream = spark.readStream.schema(schemas.CHANGE_ENTRIES).option("maxFilesPerTrigger", 1).parquet(src)
     run = jobs.start_order_stream(stream, os.path.join(scratch, "out")).await_all()
-    got = spark.read.schema(jobs.ORDER_STREAM_SCHEMA).parquet(run.outputs["orders"]).collect()
+    got = jobs.read_order_table(spark, run.outputs["orders"]).collect()
     assert [(r.id, r.consignee_tel, str(r.total_amount), r.create_hour) for r in got] == \
         [(7, "1381" + "*" * 14, "10.00", "09")]
     rejects = spark.read.parquet(run.outputs["rejects"]).collect()
