@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import activity, events, logs as logops
 from shopstream.plans.params import (DEFAULT_DATE, DEFAULT_HOT_SHARE,
                                      DEFAULT_LATE_THRESHOLD_MS)
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_feed
 
 
 def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "app_logs")
+    return read_feed(spark, base_dir, "app_logs")
 
 
 # Shared SQL: parsed records and valid start-ups of the raw log.
@@ -358,7 +358,9 @@ WHERE newest - received_ms > {threshold_ms}"""
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and change entries delivered more than once, per source and day."""
-    return events.redelivery_report(_logs(spark, base_dir), read_table(spark, base_dir, "change_entries"))
+    from shopstream.sources.tables import read_table
+    return events.redelivery_report(read_table(spark, base_dir, "app_logs"),
+                                    read_table(spark, base_dir, "change_entries"))
 
 
 REDELIVERY_REPORT_SQL = """

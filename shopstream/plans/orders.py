@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import cdc, metrics, orders
 from shopstream.plans.params import DEFAULT_DATE
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_feed, read_table
 
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "change_entries")
+    return read_feed(spark, base_dir, "change_entries")
 
 
 def image_sql(image: str, name: str) -> str:
@@ -333,12 +333,12 @@ USER_MIRROR_UPSERT_SQL = _mirror_sql("user_info", USER_FIELDS_SQL)
 
 def realtime_total(spark: SparkSession, base_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """Dashboard totals of ``date``: active devices, new devices, order amount."""
-    return metrics.realtime_total(read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
+    return metrics.realtime_total(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
 
 
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per day: launches, active and new devices, order count and amount."""
-    return metrics.daily_metrics(read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir))
+    return metrics.daily_metrics(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir))
 
 
 def _dashboard_sql() -> tuple[str, str]:
