@@ -149,18 +149,20 @@ def day_over_day(daily: DataFrame, date_col: str, value_col: str, prev_col: str,
                  zero_prev_is_null: bool = False) -> DataFrame:
     """Attach the previous calendar day's value and the relative change.
 
-    The previous day is matched by date arithmetic (not by row order), so a
-    gap in the series gives a NULL previous value.  The daily series has one
-    row per day, so the self join is small.
+    The series has one row per day (a few hundred rows a year), so it is
+    ordered in one window; the previous row counts only when it is exactly one
+    calendar day earlier, so a gap gives a NULL previous value.
     """
-    prev = daily.select((F.date_add(F.col(date_col), 1)).alias(date_col),
-                        F.col(value_col).alias(prev_col))
-    joined = daily.join(prev, date_col, "left")
+    w = Window.orderBy(date_col)
+    prev_date = F.lag(date_col).over(w)
+    prev_value = F.lag(value_col).over(w)
+    prev = F.when(F.datediff(F.col(date_col), prev_date) == 1, prev_value)
+    out = daily.select(date_col, value_col, prev.alias(prev_col))
     denom = F.col(prev_col)
     if zero_prev_is_null:
         denom = F.when(denom != 0, denom)
     rate = F.try_divide((F.col(value_col) - F.col(prev_col)).cast("double"), denom.cast("double"))
-    return joined.select(date_col, value_col, prev_col, rate.alias("rate"))
+    return out.select(date_col, value_col, prev_col, rate.alias("rate"))
 
 
 def dau_day_over_day(logs: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -235,8 +237,9 @@ def realtime_hour_dau(logs: DataFrame, date, tz: str = "UTC") -> DataFrame:
 def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") -> DataFrame:
     """Devices whose records on a day exceed ``share`` of that day's records.
 
-    Counts per (day, device) come from one aggregation; day totals are a
-    second, much smaller aggregation joined back by date.
+    Counts per (day, device) come from one aggregation; day totals are summed
+    from the same aggregate (same columns, so its shuffle is shared) and
+    joined back by date -- a table of one row per day.
     """
     from shopstream.operators.logs import parse_logs
     p = parse_logs(logs, tz).where(F.col("parsed") & F.col("mid_is_text"))
@@ -244,7 +247,8 @@ def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") ->
     per = recs.groupBy("log_date", "mid").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("is_startup")).alias("startups"))
-    days = per.groupBy("log_date").agg(F.sum("records").alias("_day_total"))
+    days = per.groupBy("log_date").agg(F.sum("records").alias("_day_total"),
+                                       F.sum("startups").alias("_day_startups"))
     joined = per.join(days, "log_date")
     return (joined.where(F.col("records") > F.lit(share) * F.col("_day_total"))
                   .select("log_date", "mid", "records", "startups",

@@ -131,34 +131,26 @@ def stage_row_counts(logs: DataFrame) -> DataFrame:
 
     ``records`` counts raw rows; the other stages count distinct offsets or,
     for ``device_days``, distinct (UTC date, mid) pairs of valid start-ups.
-    The per-offset flags are de-duplicated once and every stage is a sum over
-    them, so the table is scanned and shuffled a single time.
+    One scan: rows are reduced to one per offset (with its copy count and
+    flags), then a single aggregate yields every stage, unpivoted into rows.
     """
     p = parse_logs(logs)
-    per_offset = p.select(
+    per_offset = p.groupBy(
         "log_offset", "parsed", "is_startup", "valid_startup",
         F.when(F.col("valid_startup"), F.col("log_date")).alias("d"),
-        F.when(F.col("valid_startup"), F.col("mid")).alias("m")).distinct()
-    flags = per_offset.agg(
+        F.when(F.col("valid_startup"), F.col("mid")).alias("m")).agg(F.count(F.lit(1)).alias("copies"))
+    counts = per_offset.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
-        F.sum(F.col("parsed").cast("long")).alias("parsed"),
-        F.sum(F.col("is_startup").cast("long")).alias("startups"),
-        F.sum((F.col("parsed") & ~F.col("is_startup")).cast("long")).alias("events"),
-        F.sum(F.col("valid_startup").cast("long")).alias("valid_startups"))
-    days = (per_offset.where(F.col("valid_startup")).select("d", "m").distinct()
-            .agg(F.count(F.lit(1)).alias("device_days")))
-    records = logs.agg(F.count(F.lit(1)).alias("records"))
-    order = ["records", "distinct_records", "parsed", "startups", "events", "valid_startups",
-             "device_days"]
-    parts = [records.select(F.lit("records").alias("stage"), F.col("records").alias("rows"))]
-    for name in order[1:6]:
-        parts.append(flags.select(F.lit(name).alias("stage"),
-                                  F.coalesce(F.col(name), F.lit(0)).cast("long").alias("rows")))
-    parts.append(days.select(F.lit("device_days").alias("stage"), F.col("device_days").alias("rows")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        F.count_if("parsed").alias("parsed"),
+        F.count_if("is_startup").alias("startups"),
+        F.count_if(F.col("parsed") & ~F.col("is_startup")).alias("events"),
+        F.count_if("valid_startup").alias("valid_startups"),
+        F.count_distinct("d", "m").alias("device_days"))
+    stages = ["records", "distinct_records", "parsed", "startups", "events", "valid_startups",
+              "device_days"]
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in stages])
+    return counts.select(F.inline(rows))
 
 
 def batch_row_counts(df: DataFrame, stage: str) -> DataFrame:
