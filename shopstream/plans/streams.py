@@ -41,7 +41,15 @@ def dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE
 
 def late_startups_dropped(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """Start-ups the streaming de-duplication dropped as later than its horizon,
-    with the number of device-days it kept."""
+    with the number of device-days it kept.
+
+    ``dropped`` is Spark's count of rows behind the watermark at the state
+    operator.  A micro-batch's start-ups of one device and day are merged
+    before that check, so a late device-day counts once per micro-batch and
+    input split however many start-ups it had.  Spark judges lateness against
+    the previous micro-batch's watermark, so it may keep slightly more than
+    the horizon requires, never less.
+    """
     run = run_dau_stream(spark, base_dir, late_days)
     kept = jobs.read_dau_table(spark, run.outputs["dau"])
     return kept.agg(F.count(F.lit(1)).alias("kept")).select(
