@@ -17,12 +17,31 @@ def bulk_append(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is written by a streaming query (it holds a file-sink
+    log or per-batch folders), which batch jobs must never write into."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    if fs.exists(p.suffix("/_spark_metadata")):
+        return True
+    for status in fs.listStatus(p):
+        if status.isDirectory():
+            inner = fs.listStatus(status.getPath())
+            if any(s.getPath().getName().startswith("batch_id=") for s in inner):
+                return True
+    return False
+
+
 def rebuild_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the ``partition_col`` partitions present in ``df``.
 
     Other partitions of the table are left as they are (dynamic partition
     overwrite), so a batch repair of a few days never touches the rest.
+    Refuses a folder that a streaming query writes.
     """
+    if is_stream_output(df.sparkSession, path):
+        raise ValueError(f"{path} is a streaming output; rebuild into a separate table")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
 

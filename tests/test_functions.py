@@ -167,3 +167,36 @@ def test_unknown_sku_gives_no_line(spark):
                                    (3, 10, None, "z", None, None, " 2")], schemas.ORDER_DETAIL)
     sku = spark.createDataFrame([(1, 1, Decimal("5"), "Red Pen", None, None, 1, 1, None, None)], schemas.SKU_INFO)
     assert [r.line_id for r in sales.order_line_enrich(lines, sku).collect()] == [1]
+
+
+def test_metric_helpers(spark):
+    import pytest
+    from shopstream.functions import business_date, json_field, to_json_record
+    from shopstream.operators import metrics
+    df = spark.createDataFrame([("09", 3), ("10", 5), ("08", 5)], "hour string, n long")
+    top = [tuple(r) for r in metrics.top_terms(df, "hour", 2, "n").collect()]
+    assert top == [("08", 5), ("10", 5)]
+    assert metrics.buckets_to_map(df, "hour", "n").first().buckets == {"08": 5, "09": 3, "10": 5}
+    with pytest.raises(ValueError):
+        metrics.realtime_hour("newMid", None, None, "2025-03-15")
+    r = df.select(business_date(F.lit(dt.datetime(2020, 6, 17, 23, 30)), "UTC").alias("d"),
+                  json_field(F.lit('{"a":{"b":1}}'), "a").alias("j"),
+                  to_json_record(F.col("hour")).alias("t")).first()
+    assert (r.j, r.t) == ('{"b":1}', '{"hour":"09"}')
+
+
+def test_row_count_observation(spark):
+    from pyspark.sql import Observation
+    df = spark.range(10)
+    obs = Observation("intake")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).collect()
+    assert obs.get["rows"] == 10
+    from shopstream.operators.logs import batch_row_counts
+    assert batch_row_counts(df, "stage").count() == 10
+
+
+def test_seen_set_union(spark):
+    seen = spark.createDataFrame([(dt.date(2025, 3, 15), "a")], "log_date date, mid string")
+    new = spark.createDataFrame([(dt.date(2025, 3, 15), "a"), (dt.date(2025, 3, 15), "b")],
+                                "log_date date, mid string")
+    assert sorted(r.mid for r in activity.seen_set_union(seen, new).collect()) == ["a", "b"]

@@ -65,3 +65,40 @@ def test_keyed_upsert_last_row_wins(spark):
     new = spark.createDataFrame([(2, "x", 1), (2, "y", 2), (3, "z", 1)], "id int, v string, seq int")
     got = keyed_upsert(old, new.select("id", "v", "seq"), "id", ["seq"]).select("id", "v")
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (2, "y"), (3, "z")]
+
+
+def test_batch_rebuild_refuses_stream_output(spark, scratch):
+    import pytest
+    path = os.path.join(scratch, "dau")
+    spark.createDataFrame([(1, 7, "a")], "log_date int, batch_id long, v string") \
+        .write.partitionBy("log_date", "batch_id").parquet(path)
+    with pytest.raises(ValueError):
+        rebuild_partitions(spark.createDataFrame([(1, "b")], "log_date int, v string"), path, "log_date")
+
+
+def test_file_topics_round_trip(spark, scratch):
+    from shopstream.sources import topic_sink, topic_source
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write('{"type":"startup"}\n{"type":"event"}\n')
+    stream = topic_source(spark, "logs", fmt="text", path=src)
+    routed = stream.select(F.when(F.get_json_object("value", "$.type") == "startup", "startup")
+                           .otherwise("event").alias("topic"), "value")
+    out = os.path.join(scratch, "topics")
+    topic_sink(routed, out, os.path.join(scratch, "ck")).awaitTermination()
+    got = sorted((r.topic, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [("event", '{"type":"event"}'), ("startup", '{"type":"startup"}')]
+
+
+def test_date_filter_prunes_dau_partitions(spark, scratch):
+    from shopstream.sources import serving_scan
+    from shopstream.streaming.jobs import DAU_TABLE_SCHEMA
+    path = os.path.join(scratch, "dau")
+    import datetime as dt
+    rows = [(dt.date(2025, 3, d), "m", None, None, None, None, None, None, "startup", "01", "01:00", 0, 1)
+            for d in (14, 15)]
+    spark.createDataFrame(rows, DAU_TABLE_SCHEMA).write.partitionBy("log_date", "batch_id").parquet(path)
+    df = serving_scan(spark, path, DAU_TABLE_SCHEMA).where(F.col("log_date") == dt.date(2025, 3, 15))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan and df.count() == 1

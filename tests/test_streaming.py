@@ -134,3 +134,34 @@ def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
         [(7, "1381" + "*" * 14, "10.00", "09")]
     rejects = spark.read.parquet(run.outputs["rejects"]).collect()
     assert [(r.entry_id, r.reason) for r in rejects] == [(2, "bad_amount")]
+
+
+def test_order_mirror_applies_each_batch_once(spark, scratch):
+    from pyspark.sql import functions as F
+    from shopstream.sources.sinks import latest_version_path
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    arrow_schema = spark.createDataFrame([], schemas.CHANGE_ENTRIES).toArrow().schema
+
+    def img(order_id, status):
+        return [{"name": "id", "value": order_id, "is_null": False},
+                {"name": "order_status", "value": status, "is_null": False}]
+
+    def entry(eid, event, before=None, after=None):
+        return {"entry_id": eid, "log_file": "f", "log_pos": eid, "execute_ms": 0, "schema_name": "shop",
+                "table_name": "order_info", "entry_type": "ROWDATA", "event_type": event,
+                "rows": [{"before_columns": before or [], "after_columns": after or []}]}
+
+    base = spark.createDataFrame([(1, "1"), (2, "1")], "id long, order_status string")
+    base = base.select(*[base[f.name] if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.ORDER_INFO.fields])
+    root = os.path.join(scratch, "mirror")
+    batches = [[entry(1, "UPDATE", img("1", "1"), img("1", "2")), entry(2, "INSERT", None, img("3", "1"))],
+               [entry(3, "DELETE", img("2", "1"), None)]]
+    for n, b in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(b, schema=arrow_schema), os.path.join(src, f"b{n}.parquet"))
+        stream = spark.readStream.schema(schemas.CHANGE_ENTRIES).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.start_order_mirror(spark, stream, base, root).await_all()
+    latest = latest_version_path(spark, root)
+    got = sorted((r.id, r.order_status) for r in spark.read.parquet(latest).collect())
+    assert got == [(1, "2"), (3, "1")]
