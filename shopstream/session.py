@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "shopstream", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution switched on.
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True,
+                  advisory_partition_bytes: str = "256m", max_split_bytes: str = "256m") -> SparkSession:
+    """Create or reuse a session tuned for the jobs here.
 
-    AQE coalesces small shuffle partitions, splits skewed join partitions and
-    turns sort-merge joins into broadcast joins once a side's real size is
-    known, which is what most of the joins here want.
+    * Adaptive execution coalesces small shuffle partitions towards
+      ``advisory_partition_bytes``, splits skewed join partitions, and turns a
+      sort-merge join into a broadcast join only once a side's measured size
+      is under the broadcast threshold.
+    * ``max_split_bytes`` sizes scan splits; with ``shuffle_partitions`` of
+      about input bytes / 256 MB, shuffle partitions fit executor memory.
+    * Stream state lives in RocksDB with changelog checkpointing, so large
+      de-duplication state spills to local disk and commits incrementally.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,8 +27,15 @@ def build_session(app_name: str = "shopstream", master: str | None = None,
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", max_split_bytes)
                .config("spark.ui.enabled", "false"))
+    if rocksdb_state:
+        builder = (builder
+                   .config("spark.sql.streaming.stateStore.providerClass",
+                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
