@@ -17,7 +17,6 @@ from shopstream.operators.logs import on_date, on_dates, valid_startups
 from shopstream.functions.time import as_date, utc_hour
 from shopstream.schemas import DAU_COLUMNS
 
-HOURS = [f"{h:02d}" for h in range(24)]
 
 
 def first_per_device(startups: DataFrame, keys=("log_date", "mid"),
