@@ -51,6 +51,11 @@ def test_stream_query_matches_sql(spark, sf001, fn, sql):
     _check(spark, sf001, fn, sql)
 
 
+@pytest.mark.parametrize("fn,sql", STREAMS)
+def test_stream_query_matches_sql_on_odd_rows(spark, data_root, fn, sql):
+    _check(spark, os.path.join(data_root, "odd"), fn, sql)
+
+
 def test_queries_on_a_date_without_rows(spark, sf001):
     day = "1999-01-01"
     assert activity.dau_total(spark, sf001, day).collect()[0][0] == 0
