@@ -41,3 +41,8 @@ def test_first_order_join_is_on_the_unique_order_id(spark, sf001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join = [line for line in plan.splitlines() if "Join LeftOuter" in line][0]
     assert "_first_id" in join and "user_id" not in join
+
+
+def test_search_reads_only_the_day_of_orders(spark, sf001):
+    plan = _plan(sales.gender_share(spark, sf001))
+    assert "GreaterThanOrEqual(create_time,2025-03-15T00:00)" in plan
