@@ -56,3 +56,25 @@ def write_user_mirror(spark: SparkSession, base_dir: str, root: str) -> str:
     mirror = orders.user_mirror_upsert(read_table(spark, base_dir, "user_info"),
                                        read_feed(spark, base_dir, "change_entries"))
     return write_new_version(mirror, root)
+
+
+def update_device_history(spark: SparkSession, dau_path: str, root: str, day) -> str:
+    """Fold one day of the DAU table into the device history kept under
+    ``root`` as versions ``v=<days since 1970>``.  The day's version is built
+    from the newest earlier version, so re-running a day rebuilds the same
+    version and days are merged once each; reading only the day's DAU
+    partition keeps the daily cost proportional to that day's devices."""
+    import datetime as _dt
+
+    from shopstream.operators.serving import merge_device_history
+    from shopstream.sources.sinks import _versions
+    from shopstream.streaming.jobs import DAU_SCHEMA
+
+    d = as_date(day)
+    version = (d - _dt.date(1970, 1, 1)).days
+    older = [v for v in _versions(spark, root) if v < version]
+    history = spark.read.parquet(f"{root.rstrip('/')}/v={older[-1]}") if older else None
+    dau = spark.read.schema(DAU_SCHEMA).parquet(dau_path).where(F.col("log_date") == F.lit(d))
+    target = f"{root.rstrip('/')}/v={version}"
+    merge_device_history(history, dau).write.mode("overwrite").parquet(target)
+    return target

@@ -43,3 +43,15 @@ def test_sale_detail_partitions(spark, sf001, scratch):
     target = os.path.join(scratch, "sale_detail")
     writes.write_sale_detail(spark, sf001, target)
     assert os.path.isdir(os.path.join(target, "dt=2025-03-15"))
+
+
+def test_device_history_by_day(spark, sf001, scratch):
+    dau_path = os.path.join(scratch, "dau")
+    writes.rebuild_dau(spark, sf001, dau_path)
+    root = os.path.join(scratch, "history")
+    for day in ("2025-03-01", "2025-03-02", "2025-03-02", "2025-03-03"):
+        last = writes.update_device_history(spark, dau_path, root, day)
+    got = spark.read.parquet(last)
+    dau = spark.read.parquet(dau_path).where(F.col("log_date") <= dt.date(2025, 3, 3))
+    assert got.count() == dau.select("mid").distinct().count()
+    assert got.agg(F.sum("active_days")).first()[0] == dau.count()
