@@ -165,3 +165,25 @@ def test_order_mirror_applies_each_batch_once(spark, scratch):
     latest = latest_version_path(spark, root)
     got = sorted((r.id, r.order_status) for r in spark.read.parquet(latest).collect())
     assert got == [(1, "2"), (3, "1")]
+
+
+def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
+    src = os.path.join(scratch, "src")
+    out = os.path.join(scratch, "out")
+    os.makedirs(src)
+    start = json.dumps({"type": "startup", "mid": "a", "ts": 1})
+    event = json.dumps({"type": "Startup", "mid": "a", "pgid": 3})
+    _write_batch(src, 0, [(0, _ms(1, 1, 0), start), (1, _ms(1, 1, 1), event), (2, _ms(1, 1, 2), "{trunc")])
+    _write_batch(src, 1, [(1, _ms(1, 1, 1), event), (3, _ms(2, 0, 5), start)])
+    for _ in range(2):
+        stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run = jobs.start_log_collect(stream, out).await_all()
+    routed = spark.read.schema(jobs.ROUTED_SCHEMA).parquet(run.outputs["routed"]).collect()
+    got = {r.log_offset: (r.topic, json.loads(r.value)) for r in routed}
+    assert got == {0: ("startup", {"type": "startup", "mid": "a", "ts": _ms(1, 1, 0)}),
+                   1: ("event", {"type": "Startup", "mid": "a", "pgid": 3, "ts": _ms(1, 1, 1)}),
+                   3: ("startup", {"type": "startup", "mid": "a", "ts": _ms(2, 0, 5)})}
+    archive = spark.read.text(run.outputs["archive"]).collect()
+    assert len(archive) == 3
+    rejects = spark.read.parquet(run.outputs["rejects"]).collect()
+    assert [(r.log_offset, r.body) for r in rejects] == [(2, "{trunc")]
