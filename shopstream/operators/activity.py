@@ -252,3 +252,26 @@ def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") ->
     return (joined.where(F.col("records") > F.lit(share) * F.col("_day_total"))
                   .select("log_date", "mid", "records", "startups",
                           (F.col("records") / F.col("_day_total")).alias("day_share")))
+
+
+def device_retention(logs: DataFrame, days=(1, 3, 7), tz: str = "UTC") -> DataFrame:
+    """Cohort retention: of the devices first active on a day, how many are
+    active again exactly ``n`` days later, for each ``n`` in ``days``.
+
+    The log is reduced to one row per (device, day); a window over each
+    device's days (at most one row per day) gives its first day, so even the
+    busiest device is a short partition.  One aggregate per cohort day counts
+    the cohort and every offset at once.  Cohorts too recent to be observed
+    ``n`` days later (past the last day in the log) are left out.
+    """
+    s = valid_startups(logs, tz).select("mid", "log_date").distinct()
+    marked = s.withColumn("first_date", F.min("log_date").over(Window.partitionBy("mid")))
+    offset = F.datediff(F.col("log_date"), F.col("first_date"))
+    per = marked.where(offset.isin([0, *days])).groupBy("first_date").agg(
+        F.count_if(offset == 0).alias("cohort"), *[F.count_if(offset == n).alias(f"_r{n}") for n in days])
+    last = s.agg(F.max("log_date").alias("last")).first()["last"]
+    rows = F.array(*[F.struct(F.lit(n).alias("day_n"), F.col(f"_r{n}").alias("retained")) for n in days])
+    out = per.select("first_date", "cohort", F.inline(rows))
+    observed = F.date_add(F.col("first_date"), F.col("day_n")) <= F.lit(last) if last else F.lit(False)
+    return out.where(observed).select("first_date", F.col("day_n").cast("int"), "retained", "cohort",
+                                      (F.col("retained") / F.col("cohort")).alias("rate"))

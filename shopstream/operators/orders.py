@@ -211,3 +211,29 @@ def order_stream_rows(inserts: DataFrame) -> DataFrame:
     parts = order_time_parts(F.col("create_time"))
     return typed.select("entry_id", "row_no", *ORDER_INFO.fieldNames(),
                         *[c.alias(n) for n, c in parts.items()])
+
+
+def daily_buyer_conversion(logs: DataFrame, entries: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per day: active users (distinct ``uid`` of valid start-ups, read as a
+    whole number), how many of them had an order inserted that day (by
+    creation date, as ``user_id``), and the share.
+
+    Both sides are reduced to distinct (day, user) pairs before the join, so
+    a heavy user is one row per day on each side.
+    """
+    from shopstream.functions.text import whole_number
+    from shopstream.operators.logs import valid_startups
+    users = (valid_startups(logs, tz)
+             .select("log_date", whole_number(F.col("uid")).alias("user_id"))
+             .where(F.col("user_id").isNotNull()).distinct())
+    r = row_changes(entries, ORDER_TABLE, ["INSERT"])
+    buyers = (r.select(parse_wall_clock(image_value(F.col("after"), "create_time")).alias("ct"),
+                       whole_number(image_value(F.col("after"), "user_id")).alias("user_id"))
+               .where(F.col("ct").isNotNull() & F.col("user_id").isNotNull())
+               .select(F.to_date("ct").alias("log_date"), "user_id").distinct()
+               .withColumn("_buyer", F.lit(True)))
+    j = users.join(buyers, ["log_date", "user_id"], "left")
+    per = j.groupBy(F.col("log_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("active_users"), F.count("_buyer").alias("buyers"))
+    return per.select("day", "active_users", "buyers",
+                      (F.col("buyers") / F.col("active_users")).alias("conversion"))

@@ -370,3 +370,21 @@ u AS (SELECT 'app_logs' AS source, * FROM l UNION ALL SELECT 'change_entries', *
 SELECT source, day, sum(n) AS deliveries, count(*) AS distinct_items,
        count(*) FILTER (WHERE n > 1) AS repeated_items, sum(n) - count(*) AS extra_copies
 FROM u GROUP BY source, day"""
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the devices first active on a day, the share active again 1, 3 and 7 days later."""
+    return activity.device_retention(_logs(spark, base_dir))
+
+
+DEVICE_RETENTION_SQL = "WITH" + PARSED_LOGS_SQL + """,
+dd AS (SELECT DISTINCT mid, log_date FROM startups),
+f AS (SELECT mid, log_date, min(log_date) OVER (PARTITION BY mid) AS first_date FROM dd),
+c AS (SELECT first_date, count(*) FILTER (WHERE log_date = first_date) AS cohort,
+             count(*) FILTER (WHERE log_date = first_date + 1) AS r1,
+             count(*) FILTER (WHERE log_date = first_date + 3) AS r3,
+             count(*) FILTER (WHERE log_date = first_date + 7) AS r7 FROM f GROUP BY first_date),
+u AS (SELECT first_date, cohort, 1 AS day_n, r1 AS retained FROM c UNION ALL
+      SELECT first_date, cohort, 3, r3 FROM c UNION ALL SELECT first_date, cohort, 7, r7 FROM c)
+SELECT first_date, day_n, retained, cohort, retained / cohort AS rate FROM u
+WHERE first_date + day_n <= (SELECT max(log_date) FROM dd)"""

@@ -395,3 +395,24 @@ def business_table_load(spark: SparkSession, base_dir: str, target_dir: str | No
         row = loaded.select(F.lit(name).alias("table_name"), "rows", F.lit(mode).alias("mode"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def daily_buyer_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: active users, how many of them ordered that day, and the share."""
+    return orders.daily_buyer_conversion(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir))
+
+
+def _conversion_sql() -> str:
+    from shopstream.plans.activity import PARSED_LOGS_SQL
+    return "WITH" + PARSED_LOGS_SQL + "," + f"""
+u AS (SELECT DISTINCT log_date, {whole_sql('uid')} AS user_id FROM startups),
+o AS (SELECT DISTINCT CAST({wall_clock_sql(image_sql('r.after_columns', 'create_time'))} AS DATE) AS log_date,
+             {whole_sql(image_sql('r.after_columns', 'user_id'))} AS user_id
+      FROM {changes_sql('order_info', "'INSERT'")})
+SELECT u.log_date AS day, count(*) AS active_users, count(o.user_id) AS buyers,
+       count(o.user_id) / count(*) AS conversion
+FROM u LEFT JOIN o ON o.log_date = u.log_date AND o.user_id = u.user_id
+WHERE u.user_id IS NOT NULL GROUP BY u.log_date"""
+
+
+DAILY_BUYER_CONVERSION_SQL = _conversion_sql()
