@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from shopstream import schemas
 from shopstream.streaming import jobs
@@ -107,7 +108,8 @@ def test_dau_by_hour_follows_the_dau_stream(spark, scratch):
     assert got == {(1, "01"): 1, (1, "12"): 1, (1, "23"): 1, (2, "00"): 2}
 
 
-def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
+@pytest.mark.parametrize("horizon", [jobs.COPY_HORIZON, None])
+def test_order_stream_keeps_first_insert_and_masks(spark, scratch, horizon):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
 
@@ -128,7 +130,7 @@ def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
     for n, b in enumerate(batches):
         pq.write_table(pa.Table.from_pylist(b, schema=arrow_schema), os.path.join(src, f"b{n}.parquet"))
     stream = spark.readStream.schema(schemas.CHANGE_ENTRIES).option("maxFilesPerTrigger", 1).parquet(src)
-    run = jobs.start_order_stream(stream, os.path.join(scratch, "out")).await_all()
+    run = jobs.start_order_stream(stream, os.path.join(scratch, "out"), id_horizon=horizon).await_all()
     got = jobs.read_order_table(spark, run.outputs["orders"]).collect()
     assert [(r.id, r.consignee_tel, str(r.total_amount), r.create_hour) for r in got] == \
         [(7, "1381" + "*" * 14, "10.00", "09")]
