@@ -275,3 +275,13 @@ def device_retention(logs: DataFrame, days=(1, 3, 7), tz: str = "UTC") -> DataFr
     observed = F.date_add(F.col("first_date"), F.col("day_n")) <= F.lit(last) if last else F.lit(False)
     return out.where(observed).select("first_date", F.col("day_n").cast("int"), "retained", "cohort",
                                       (F.col("retained") / F.col("cohort")).alias("rate"))
+
+
+def channel_new_devices(logs: DataFrame, tz: str = "UTC") -> DataFrame:
+    """New devices per first day, by the channel and app version of their very
+    first valid start-up (earliest ``ts``, then ``log_offset``).  One min-by
+    aggregate per device, partially aggregated before the shuffle."""
+    s = valid_startups(logs, tz)
+    first = first_per_device(s, keys=("mid",), columns=("mid", "log_date", "ch", "vs", "ts", "log_offset"))
+    return first.groupBy(F.col("log_date").alias("first_date"), "ch", "vs").agg(
+        F.count(F.lit(1)).alias("new_devices"))

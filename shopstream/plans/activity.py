@@ -388,3 +388,13 @@ u AS (SELECT first_date, cohort, 1 AS day_n, r1 AS retained FROM c UNION ALL
       SELECT first_date, cohort, 3, r3 FROM c UNION ALL SELECT first_date, cohort, 7, r7 FROM c)
 SELECT first_date, day_n, retained, cohort, retained / cohort AS rate FROM u
 WHERE first_date + day_n <= (SELECT max(log_date) FROM dd)"""
+
+
+def channel_new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New devices per first day by the channel and version of their first start-up."""
+    return activity.channel_new_devices(_logs(spark, base_dir))
+
+
+CHANNEL_NEW_DEVICES_SQL = "WITH" + PARSED_LOGS_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, log_offset) AS rn FROM startups)
+SELECT log_date AS first_date, ch, vs, count(*) AS new_devices FROM r WHERE rn = 1 GROUP BY ALL"""
