@@ -10,15 +10,16 @@ so a device sending a large share of all records does not create a hot task.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators.logs import on_date, on_dates, valid_startups
 from shopstream.functions.time import as_date, utc_hour
+from shopstream.operators.logs import on_date, on_dates, parse_logs, valid_startups
 from shopstream.schemas import DAU_COLUMNS
 
 
-
 def first_per_device(startups: DataFrame, keys=("log_date", "mid"),
                      columns=DAU_COLUMNS) -> DataFrame:
     """One row per ``keys`` group: the start-up with the smallest ``(ts, log_offset)``."""
@@ -213,7 +214,6 @@ def today_vs_yesterday(hourly: DataFrame, date, date_col: str, value_col: str) -
     """Pivot an hourly metric for ``date`` and the day before into
     ``(hour, today, yesterday)`` on the full 24-hour spine; one pass over both days."""
     d = as_date(date)
-    from datetime import timedelta
     y = d - timedelta(days=1)
     zero = F.lit(0).cast(hourly.schema[value_col].dataType)
     agg = hourly.groupBy("hour").agg(
@@ -224,7 +224,6 @@ def today_vs_yesterday(hourly: DataFrame, date, date_col: str, value_col: str) -
 
 def realtime_hour_dau(logs: DataFrame, date, tz: str = "UTC") -> DataFrame:
     """Dashboard curve: first-hour devices of ``date`` against the day before."""
-    from datetime import timedelta
     d = as_date(date)
     first = first_hour_per_device(logs, d - timedelta(days=1), d, tz)
     hourly = first.groupBy("log_date", F.col("log_hour").alias("hour")).agg(
@@ -240,7 +239,6 @@ def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") ->
     from the same aggregate (same columns, so its shuffle is shared) and
     joined back by date -- a table of one row per day.
     """
-    from shopstream.operators.logs import parse_logs
     p = parse_logs(logs, tz).where(F.col("parsed") & F.col("mid_is_text"))
     recs = p.select("log_offset", "log_date", "mid", "is_startup").distinct()
     per = recs.groupBy("log_date", "mid").agg(
