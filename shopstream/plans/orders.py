@@ -7,10 +7,15 @@ state the same results in plain SQL over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import cdc, metrics, orders
+from shopstream.plans.activity import PARSED_LOGS_SQL
 from shopstream.plans.params import DEFAULT_DATE
-from shopstream.sources.tables import read_feed, read_table
+from shopstream.schemas import BUSINESS_TABLES
+from shopstream.session import new_run_dir
+from shopstream.sources.tables import business_table_load as load_table
+from shopstream.sources.tables import read_feed, read_table, table_path
 
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,7 +347,6 @@ def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _dashboard_sql() -> tuple[str, str]:
-    from shopstream.plans.activity import PARSED_LOGS_SQL
     total = "WITH" + PARSED_LOGS_SQL + "," + ORDER_INSERTS_SQL + """,
 firsts AS (SELECT mid, min(log_date) AS first_date FROM startups GROUP BY mid)
 SELECT * FROM (VALUES
@@ -382,15 +386,11 @@ def business_table_load(spark: SparkSession, base_dir: str, target_dir: str | No
     """Load the nine business tables found below ``base_dir`` into typed tables
     below ``target_dir`` (default: a fresh folder under the checkpoint folder)
     and report the rows each table holds afterwards."""
-    from pyspark.sql import functions as F
-    from shopstream.schemas import BUSINESS_TABLES
-    from shopstream.session import new_run_dir
-    from shopstream.sources.tables import business_table_load as load, table_path
     target_dir = target_dir or new_run_dir(spark, "business_table_load")
     out = None
     for name in BUSINESS_TABLES:
         raw = spark.read.parquet(table_path(spark, base_dir, name))
-        load(raw, name, f"{target_dir}/{name}", mode=mode, truncate=truncate)
+        load_table(raw, name, f"{target_dir}/{name}", mode=mode, truncate=truncate)
         loaded = read_table(spark, target_dir, name).agg(F.count(F.lit(1)).alias("rows"))
         row = loaded.select(F.lit(name).alias("table_name"), "rows", F.lit(mode).alias("mode"))
         out = row if out is None else out.unionByName(row)
@@ -403,7 +403,6 @@ def daily_buyer_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _conversion_sql() -> str:
-    from shopstream.plans.activity import PARSED_LOGS_SQL
     return "WITH" + PARSED_LOGS_SQL + "," + f"""
 u AS (SELECT DISTINCT log_date, {whole_sql('uid')} AS user_id FROM startups),
 o AS (SELECT DISTINCT CAST({wall_clock_sql(image_sql('r.after_columns', 'create_time'))} AS DATE) AS log_date,

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.plans.activity import PARSE_EVENT_LOGS_SQL, PARSED_LOGS_SQL
+from shopstream.plans.orders import (ORDER_FIELDS_SQL, ORDER_INSERTS_SQL, _typed_sql, changes_sql,
+                                     image_sql)
 from shopstream.plans.params import DEFAULT_LATE_DAYS
 from shopstream.session import new_run_dir
 from shopstream.sources.streams import table_stream
@@ -123,9 +126,6 @@ def order_relay_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def _stream_sql():
     """SQL statements of the stream results (for a stream read in order, with
     nothing beyond the lateness horizon)."""
-    from shopstream.plans.activity import PARSED_LOGS_SQL, PARSE_EVENT_LOGS_SQL
-    from shopstream.plans.orders import (ORDER_FIELDS_SQL, ORDER_INSERTS_SQL, _typed_sql, changes_sql,
-                                         image_sql)
     dau = "WITH" + PARSED_LOGS_SQL + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY log_offset) AS rn FROM startups)
 SELECT log_date, mid, uid, os, appid, area, ch, vs, log_type, log_hour, log_hour_minute, ts FROM ranked WHERE rn = 1"""

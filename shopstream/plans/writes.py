@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time import as_date
 from shopstream.operators import activity, orders
+from shopstream.operators.logs import on_dates
+from shopstream.operators.serving import merge_device_history
 from shopstream.plans.sales import sale_detail_frame
-from shopstream.sources.sinks import rebuild_partitions, write_new_version
+from shopstream.sources.sinks import _versions, rebuild_partitions, write_new_version
 from shopstream.sources.tables import read_feed, read_table
+from shopstream.streaming.jobs import DAU_SCHEMA
 
 
 def rebuild_dau(spark: SparkSession, base_dir: str, target: str, first=None, last=None) -> None:
@@ -23,7 +26,6 @@ def rebuild_dau(spark: SparkSession, base_dir: str, target: str, first=None, las
     refused, so a repair never touches the live stream's output."""
     logs = read_feed(spark, base_dir, "app_logs")
     if first is not None:
-        from shopstream.operators.logs import on_dates
         last = first if last is None else last
         logs = on_dates(logs, first, last)
     dau = activity.dau_table(logs)
@@ -66,9 +68,6 @@ def update_device_history(spark: SparkSession, dau_path: str, root: str, day) ->
     partition keeps the daily cost proportional to that day's devices."""
     import datetime as _dt
 
-    from shopstream.operators.serving import merge_device_history
-    from shopstream.sources.sinks import _versions
-    from shopstream.streaming.jobs import DAU_SCHEMA
 
     d = as_date(day)
     version = (d - _dt.date(1970, 1, 1)).days
