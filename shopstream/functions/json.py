@@ -39,13 +39,26 @@ def json_field(json: Column, name: str) -> Column:
     return F.get_json_object(json, f"$.{name}")
 
 
+def json_object(json: Column) -> Column:
+    """A JSON object text as ``MAP<STRING, VARIANT>`` in its own key order;
+    NULL for anything else (blank, malformed, not an object, or an object with
+    a repeated key).  The strict check runs first and the map is only built
+    for bodies that pass it, so a bad body never fails the job."""
+    kind = F.schema_of_variant(F.try_parse_json(json))
+    return F.when(F.coalesce(kind.startswith("OBJECT"), F.lit(False)), F.from_json(json, "map<string,variant>"))
+
+
 def stamp_ingest_time(json: Column, now_ms: Column) -> Column:
     """Set ``ts`` of a JSON object text to ``now_ms``, replacing any client value.
 
     Every other key keeps its JSON value unchanged (numbers stay numbers).
-    Returns NULL for text that is not a JSON object.
+    Returns NULL for text that is not a JSON object (see :func:`json_object`).
     """
-    obj = F.from_json(json, "map<string,variant>")
+    return stamp_object(json_object(json), now_ms)
+
+
+def stamp_object(obj: Column, now_ms: Column) -> Column:
+    """The JSON text of a parsed object (:func:`json_object`) with ``ts`` set to ``now_ms``."""
     kept = F.map_filter(obj, lambda k, v: k != F.lit("ts"))
     stamped = F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(now_ms.cast("string"))))
     return F.to_json(stamped)

@@ -176,7 +176,8 @@ def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
     start = json.dumps({"type": "startup", "mid": "a", "ts": 1})
     event = json.dumps({"type": "Startup", "mid": "a", "pgid": 3})
     _write_batch(src, 0, [(0, _ms(1, 1, 0), start), (1, _ms(1, 1, 1), event), (2, _ms(1, 1, 2), "{trunc")])
-    _write_batch(src, 1, [(1, _ms(1, 1, 1), event), (3, _ms(2, 0, 5), start)])
+    # A made-up body with a repeated key is quarantined instead of failing the job.
+    _write_batch(src, 1, [(1, _ms(1, 1, 1), event), (3, _ms(2, 0, 5), start), (4, _ms(2, 0, 6), '{"a":1,"a":2}')])
     for _ in range(2):
         stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
         run = jobs.start_log_collect(stream, out).await_all()
@@ -188,4 +189,4 @@ def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
     archive = spark.read.text(run.outputs["archive"]).collect()
     assert len(archive) == 3
     rejects = spark.read.parquet(run.outputs["rejects"]).collect()
-    assert [(r.log_offset, r.body) for r in rejects] == [(2, "{trunc")]
+    assert sorted((r.log_offset, r.body) for r in rejects) == [(2, "{trunc"), (4, '{"a":1,"a":2}')]
