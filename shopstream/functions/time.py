@@ -28,7 +28,7 @@ def _two_digits(c: Column) -> Column:
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).try_cast("int"))
 
 
 def utc_day_start(ms: Column) -> Column:
