@@ -1,6 +1,7 @@
 """Micro-batch behaviour of the stream jobs: several batches, restarts,
 midnight, late rows and bounded state.  Each batch is one small file written
-here; the device ids and bodies are made up for the tests."""
+here; the device ids, log bodies, phone numbers and change images are made
+up for the tests."""
 
 import datetime as dt
 import json
