@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.plans.activity import PARSE_EVENT_LOGS_SQL, PARSED_LOGS_SQL
-from shopstream.plans.orders import (ORDER_FIELDS_SQL, ORDER_INSERTS_SQL, _typed_sql, changes_sql,
-                                     image_sql)
+from shopstream.plans.orders import (CDC_ORDER_RELAY_SQL, ORDER_FIELDS_SQL, ORDER_INSERTS_SQL, _typed_sql,
+                                     changes_sql, image_sql)
 from shopstream.plans.params import DEFAULT_LATE_DAYS
 from shopstream.session import new_run_dir
 from shopstream.sources.streams import table_stream
@@ -161,3 +161,7 @@ FROM inserts WHERE create_time IS NOT NULL GROUP BY 1"""
 
 (DAU_STREAM_SQL, STREAM_DAU_BY_HOUR_SQL, EVENT_STREAM_SQL, STREAM_EVENT_COUNTS_SQL, LOG_COLLECT_SQL,
  ORDER_STREAM_SQL, STREAM_ORDER_AMOUNT_BY_MINUTE_SQL) = _stream_sql()
+
+
+ORDER_RELAY_MESSAGES_SQL = ("SELECT entry_id, row_no, CAST(to_json(fields) AS VARCHAR) AS value FROM ("
+                            + CDC_ORDER_RELAY_SQL + ") m")
