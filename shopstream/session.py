@@ -48,7 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     lineage-cutting tables all live below it.  Raises when it is unset, since a
     machine-local fallback would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")

@@ -7,6 +7,8 @@ Tables are always read with their declared schema, never an inferred one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,28 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
+    """Whether ``path`` exists, through the cluster's file system (any
+    Hadoop-supported store); falls back to the local file system when the
+    session has no JVM handle (a remote session)."""
+    try:
+        p, fs = _fs_path(spark, path)
+        return bool(fs.exists(p))
+    except Exception:
+        return os.path.exists(_local(path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+    """Whether ``path`` is a file (see :func:`path_exists`)."""
+    try:
+        p, fs = _fs_path(spark, path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+    except Exception:
+        return os.path.isfile(_local(path))
 
 
 def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -52,10 +68,12 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     every core.  A scan of many files already has enough splits and is
     returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
