@@ -283,3 +283,14 @@ def channel_new_devices(logs: DataFrame, tz: str = "UTC") -> DataFrame:
     first = first_per_device(s, keys=("mid",), columns=("mid", "log_date", "ch", "vs", "ts", "log_offset"))
     return first.groupBy(F.col("log_date").alias("first_date"), "ch", "vs").agg(
         F.count(F.lit(1)).alias("new_devices"))
+
+
+def new_devices_by_hour(logs: DataFrame, date, tz: str = "UTC") -> DataFrame:
+    """Devices first seen on ``date``, by the hour of their first-ever valid
+    start-up; the hours sum to :func:`new_devices`.  The whole log is reduced
+    to one earliest start-up per device (partial min-by aggregation)."""
+    d = as_date(date)
+    first = first_per_device(valid_startups(logs, tz), keys=("mid",),
+                             columns=("mid", "log_date", "log_hour", "ts", "log_offset"))
+    return (first.where(F.col("log_date") == F.lit(d))
+                 .groupBy(F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).alias("new_devices")))

@@ -397,3 +397,13 @@ def channel_new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANNEL_NEW_DEVICES_SQL = "WITH" + PARSED_LOGS_SQL + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, log_offset) AS rn FROM startups)
 SELECT log_date AS first_date, ch, vs, count(*) AS new_devices FROM r WHERE rn = 1 GROUP BY ALL"""
+
+
+def new_devices_by_hour(spark: SparkSession, base_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Devices first seen on ``date`` by the hour of their first start-up."""
+    return activity.new_devices_by_hour(_logs(spark, base_dir), date)
+
+
+NEW_DEVICES_BY_HOUR_SQL = "WITH" + PARSED_LOGS_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, log_offset) AS rn FROM startups)
+SELECT log_hour AS hour, count(*) AS new_devices FROM r WHERE rn = 1 AND log_date = DATE '{date}' GROUP BY log_hour"""

@@ -69,3 +69,10 @@ def test_stream_keys_do_not_depend_on_batch_cuts(spark, scratch, cuts):
     want = sorted((r.log_date, r.mid, r.area) for r in activity.dau_table(batch).collect())
     assert got == want
     assert len(got) == 8
+
+
+@pytest.mark.parametrize("date", DATES)
+def test_new_devices_by_hour_sum_to_new_devices(spark, sf001, date):
+    logs = read_table(spark, sf001, "app_logs")
+    total = activity.new_devices(logs, date).first().new_devices
+    assert sum(r.new_devices for r in activity.new_devices_by_hour(logs, date).collect()) == total
