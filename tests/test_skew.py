@@ -39,3 +39,31 @@ def test_hot_device_counts(spark):
     assert [(r.mid, r.records) for r in rep] == [("hot", 10_000)]
     plan = _plan(activity.hot_device_report(logs, 0.2))
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
+
+
+def test_heavy_user_first_order_and_sales(spark):
+    import datetime as dt
+    from shopstream import schemas
+    from shopstream.operators import orders, sales
+    n = 9_000
+    base = spark.range(1, n + 1)
+    user = F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2)
+    created = F.make_timestamp_ntz(F.lit(2025), F.lit(3), (F.col("id") % 28 + 1).cast("int"),
+                                   F.lit(10), F.lit(0), F.lit(0))
+    order_info = base.select(
+        *[(F.col("id") if f.name == "id" else user if f.name == "user_id" else created if f.name == "create_time"
+           else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ORDER_INFO.fields])
+    flags = orders.first_order_flag(order_info)
+    firsts = {r.user_id: r.id for r in flags.where(F.col("is_first") == 1).collect()}
+    brute = {r.user_id: r.id for r in order_info.groupBy("user_id").agg(
+        F.min_by("id", F.struct("create_time", "id")).alias("id")).collect()}
+    assert firsts == brute and firsts[1] == 84
+    lines = base.select(F.col("id").alias("id"), F.col("id").alias("order_id"), (F.col("id") % 5).alias("sku_id"),
+                        F.lit("x").alias("sku_name"), F.lit(None).cast("string").alias("img_url"),
+                        F.lit(2).cast("decimal(10,2)").alias("order_price"), F.lit(" 3").alias("sku_num"))
+    empty = [spark.createDataFrame([], s) for s in (schemas.USER_INFO, schemas.SKU_INFO, schemas.BASE_CATEGORY1,
+                                                     schemas.BASE_CATEGORY2, schemas.BASE_CATEGORY3)]
+    detail = sales.sale_detail(order_info, lines, *empty)
+    heavy = detail.where(F.col("user_id") == 1).agg(F.sum("sku_num"), F.sum("order_count")).first()
+    assert (heavy[0], heavy[1]) == (3 * (n // 3), n // 3)
+    assert detail.where(F.col("dt") == dt.date(2025, 3, 1)).count() > 0
