@@ -95,6 +95,7 @@ def main(argv=None) -> int:
 
     from shopstream.session import build_session
     spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
     if args.command == "query":
         df = named_queries()[args.name](spark, args.base_dir, **_params(args.param))
         if args.out:
