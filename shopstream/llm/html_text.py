@@ -23,6 +23,7 @@ _OTHER_PARTS = re.compile(
     r"replies|respond|sidebar|widget|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|complementary|contentinfo|search)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+_MARK = re.compile("<[!/?a-zA-Z]")
 #: Elements whose text earns points for their ancestors.
 _PARAGRAPHS = frozenset("p pre td li blockquote dd".split())
 #: Elements that close an open paragraph when they start.
@@ -150,7 +151,9 @@ def extract_text(html: str | None) -> str:
     """
     builder = _TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    # What is left starts with a mark if the page breaks off inside a tag or comment, else it is text.
+    if not _MARK.match(builder.rawdata):
+        builder.close()
     kept = _measure(builder.root)
     best = max((n for n in kept if n.tag not in _INLINE and n.tag not in _PARAGRAPHS), key=lambda n: n.score)
     if best.parent is None or best.tag in ("body", "article", "main") and not any(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from shopstream.llm.components import stored
-from shopstream.llm.quality import SAMPLE_ROWS, labelled_sample, statistics
+from shopstream.llm.quality import N_STATISTICS, SAMPLE_ROWS, labelled_sample, statistics, statistics_of
 from shopstream.llm.word_arrays import word_hashes
 
 _BUCKETS = 1 << 15
@@ -60,11 +60,12 @@ def _evidence(words: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
     return np.array(top).reshape(len(buckets), words.shape[1])
 
 
-def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int = SAMPLE_ROWS) -> DomainModel:
+def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], default: str,
+                  rows: int = SAMPLE_ROWS) -> DomainModel:
     """Fit a classifier on documents (``doc_id, text``) and a labelled table (``doc_id, domain``).
 
     At most ``rows`` labelled documents are used, those with NULLs or other
-    domains are not.  Without any, all domains are equally likely.
+    domains are not.  Without any, every document is of the domain ``default``.
     """
     @arrow_udf("struct<stats: array<double>, buckets: array<long>>")
     def measured(texts: pa.Array) -> pa.Array:
@@ -76,8 +77,10 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], rows
     got = got.sort_by("doc_id").to_pylist()
     n = len(domains)
     if not got:
-        size = len(statistics("")) + n
-        return DomainModel(domains, np.zeros((_BUCKETS, n)), np.zeros(size), np.ones(size), np.zeros((size + 1, n)))
+        size = N_STATISTICS + n
+        weights = np.zeros((size + 1, n))
+        weights[-1, domains.index(default)] = 50
+        return DomainModel(domains, np.zeros((_BUCKETS, n)), np.zeros(size), np.ones(size), weights)
     y = np.array([domains.index(r["domain"]) for r in got])
     buckets = [np.array(r["m"]["buckets"], np.int64) for r in got]
     # Each half gets its evidence from words of the other, as for texts not seen before.
@@ -101,15 +104,15 @@ def _rate(pull: np.ndarray) -> Column:
     return F.greatest(F.lit(0.0), F.lit(1.0) - sum(F.get("posteriors", F.lit(k)) * float(v) for k, v in enumerate(pull)))
 
 
-def fit_rates(soft: DataFrame, shares: np.ndarray) -> np.ndarray:
-    """The summed gradient that brings expected domain totals to ``shares`` of the tokens kept.
+def fit_rates(soft: DataFrame, shares: np.ndarray, whole: int) -> np.ndarray:
+    """The summed gradient that brings expected domain totals to ``shares`` of the tokens used.
 
     Minimises the squared distance of the domains' expected totals from their
     targets over non-negative rates.  The gradient for a document is its
     posteriors times the domains' errors, so a pass over the documents sums a
     few numbers, and a rate follows from the summed gradients alone.  Steps are
     scaled by the curvature, and halved where the distance grows.  The domain
-    that is shortest of its target keeps its tokens, so the others shrink.
+    ``whole`` keeps its tokens; others are cut to their share, not repeated.
     """
     n = len(shares)
     part = lambda k: F.col("n_tokens") * F.get("posteriors", F.lit(k))
@@ -124,9 +127,7 @@ def fit_rates(soft: DataFrame, shares: np.ndarray) -> np.ndarray:
     pull = np.zeros(n)
     now, curve = totals(pull)
     everything = now.sum()
-    if not everything:
-        return pull
-    target = shares * (now[shares > 0] / shares[shares > 0]).min()
+    target = np.minimum(now, shares * now[whole] / shares[whole])
     error, step = now - target, 1.0
     for _ in range(PASSES):
         if np.abs(error).max() <= TOLERANCE * everything or step < 1e-3:
@@ -140,32 +141,32 @@ def fit_rates(soft: DataFrame, shares: np.ndarray) -> np.ndarray:
     return pull
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, posteriors, rate, kept``.
 
-    ``weights`` are the shares of all tokens that each domain should have;
+    ``weights`` are the shares of all tokens that each domain should have at
+    most, beside the tokens of the domain ``whole``, which are all used;
     ``labelled`` (``doc_id, domain``) names the domain of some documents, and a
     classifier gives every document its likely domains.  ``rate`` is how often
     to use a document; ``kept`` draws it with that chance by a hash of its id
     and text, always for a rate of 1 or more.  Tokens are counted as words;
     NULL text has none.  A NULL id is a document like any other.
     """
-    if not weights or min(weights.values()) < 0 or not sum(weights.values()):
-        raise ValueError("weights must be non-negative with a positive sum")
+    if min(weights.values()) < 0 or weights.get(whole, 0) <= 0:
+        raise ValueError("weights must be non-negative, and positive for the domain that is kept whole")
     domains = sorted(weights)
-    model = train_domains(docs, labelled, domains)
+    model = train_domains(docs, labelled, domains, whole)
 
     @arrow_udf("struct<n_tokens: long, posteriors: array<double>>")
     def judged(texts: pa.Array) -> pa.Array:
         plain = [t.as_py() or "" for t in texts]
-        soft = model.posteriors(np.array([statistics(t) for t in plain]).reshape(len(plain), -1),
-                                [_buckets(t) for t in plain])
+        soft = model.posteriors(statistics_of(texts), [_buckets(t) for t in plain])
         return pa.array([{"n_tokens": len(word_hashes(t.encode())), "posteriors": p} for t, p in zip(plain, soft)],
                         pa.struct([("n_tokens", pa.int64()), ("posteriors", pa.list_(pa.float64()))]))
 
     soft = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), judged("text").alias("j"))
                   .select("doc_id", "draw", "j.*"), "mixing")
     shares = np.array([weights[d] for d in domains]) / sum(weights.values())
-    rate = _rate(fit_rates(soft, shares))
+    rate = _rate(fit_rates(soft, shares, domains.index(whole)))
     chance = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
     return soft.select("doc_id", "n_tokens", "posteriors", rate.alias("rate"), (chance < rate).alias("kept"))

@@ -33,9 +33,12 @@ def statistics(text: str | None) -> np.ndarray:
          len(np.unique(words)) / n_words, len(set(lines)) / len(lines), np.log1p(len(data) / len(lines))]])
 
 
+N_STATISTICS = len(statistics(None))
+
+
 def statistics_of(texts: pa.Array) -> np.ndarray:
     """One row of :func:`statistics` per text."""
-    return np.array([statistics(t.as_py()) for t in texts]).reshape(len(texts), -1)
+    return np.array([statistics(t.as_py()) for t in texts]).reshape(len(texts), N_STATISTICS)
 
 
 class Trees(NamedTuple):
@@ -50,7 +53,7 @@ class Trees(NamedTuple):
         n_trees, n_inner = self.feature.shape
         trees, rows = np.arange(n_trees), np.arange(len(x))[:, None]
         node = np.zeros((len(x), n_trees), np.int64)
-        while n_inner and node[0, 0] < n_inner if len(x) and n_trees else False:
+        while node.size and node[0, 0] < n_inner:
             node = 2 * node + 1 + (x[rows, self.feature[trees, node]] > self.threshold[trees, node])
         total = self.base + (self.leaf[trees, node - n_inner].sum(1) if n_trees else np.zeros(len(x)))
         return 1 / (1 + np.exp(-total))
@@ -119,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Trees:
 
     got = labelled_sample(docs, labels.select("doc_id", "label"), rows).select(
         "doc_id", measured("text").alias("x"), "label").toArrow().sort_by("doc_id").to_pydict()
-    return fit_trees(np.array(got["x"]).reshape(len(got["x"]), -1), np.array(got["label"], float))
+    return fit_trees(np.array(got["x"]).reshape(len(got["x"]), N_STATISTICS), np.array(got["label"], float))
 
 
 def quality_score(text: Column, model: Trees) -> Column:
