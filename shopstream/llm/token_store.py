@@ -19,7 +19,7 @@ from shopstream.llm.word_arrays import mix
 #: Token ids after which a shard is closed.
 SHARD_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 600_000
 #: Unicode white space, which the byte-level pattern splits at.
 _SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                            0x205F, 0x3000)))
@@ -204,13 +204,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInArrow(packed, SCHEMA).write.parquet(path))
 
 
-def _with_start(spark: SparkSession, path: str) -> DataFrame:
-    """The shards with ``start`` counted from the first document of the store."""
-    shards = spark.read.schema(SCHEMA).parquet(path)
+def _part_starts(shards: DataFrame) -> dict[int, int]:
+    """The ids before each sorted partition of the store, one number per partition."""
     sizes = sorted(shards.groupBy("part").agg(F.sum("n_ids")).collect())
     before = np.cumsum([0] + [n for _, n in sizes]).tolist()
-    bases = spark.createDataFrame([(p, b) for (p, _), b in zip(sizes, before)], "part int, base long")
-    return shards.join(bases, "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
+    return {part: start for (part, _), start in zip(sizes, before)}
 
 
 def token_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -218,6 +216,9 @@ def token_summary(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it.
     """
+    shards = spark.read.schema(SCHEMA).parquet(path)
+    part_starts = _part_starts(shards)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -231,10 +232,10 @@ def token_summary(spark: SparkSession, path: str) -> DataFrame:
                 starts = np.concatenate([[0], shard.ends[:-1]])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(shard.keys, pa.int64(), mask=at < shard.n_null),
-                    "start": starts + row["start"], "n_tokens": shard.ends - starts,
+                    "start": starts + row["start"] + part_starts[row["part"]], "n_tokens": shard.ends - starts,
                     "ids_crc32": pa.array([zlib.crc32(shard.document(i)) for i in at], pa.int64())})
 
-    return _with_start(spark, path).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_documents(spark: SparkSession, path: str, keys: list[int]) -> dict[int, np.ndarray]:
