@@ -93,7 +93,7 @@ def previous_day(date: Column) -> Column:
 def business_date(now: Column | None = None, tz: str = "UTC") -> Column:
     """The query date: the calendar date of ``now`` (default: the current time) in ``tz``."""
     now = F.current_timestamp() if now is None else now
-    return F.to_date(F.from_utc_timestamp(now, tz))
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(tz), now.cast("timestamp_ntz")))
 
 
 def as_date(value) -> _dt.date:

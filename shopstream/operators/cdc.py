@@ -123,13 +123,17 @@ def order_rejects(entries: DataFrame) -> DataFrame:
     return insert_rejects(row_changes(entries, ORDER_TABLE, ["INSERT"])).distinct()
 
 
-def insert_rejects(r: DataFrame) -> DataFrame:
-    """Reject reasons of exploded order inserts (``entry_id, row_no, after``), copies kept."""
+def insert_rejects(r: DataFrame, must_fit: bool = False) -> DataFrame:
+    """Reject reasons of exploded order inserts (``entry_id, row_no, after``), copies kept.
+
+    With ``must_fit``, an amount too large for the order table is a ``bad_amount`` too.
+    """
     a = F.col("after")
     amount_text = image_value(a, "total_amount")
+    bad_amount = decimal_amount(amount_text, 10, 2).isNull() if must_fit else ~amount_text.rlike(DECIMAL_NUMBER)
     reason = (F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
                .when(parse_wall_clock(image_value(a, "create_time")).isNull(), F.lit("bad_create_time"))
-               .when(amount_text.isNotNull() & ~amount_text.rlike(DECIMAL_NUMBER), F.lit("bad_amount")))
+               .when(amount_text.isNotNull() & bad_amount, F.lit("bad_amount")))
     return r.select("entry_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

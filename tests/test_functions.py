@@ -200,3 +200,16 @@ def test_seen_set_union(spark):
     new = spark.createDataFrame([(dt.date(2025, 3, 15), "a"), (dt.date(2025, 3, 15), "b")],
                                 "log_date date, mid string")
     assert sorted(r.mid for r in activity.seen_set_union(seen, new).collect()) == ["a", "b"]
+
+
+def test_business_date_does_not_follow_the_session_zone(spark):
+    from shopstream.functions import business_date
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        late = F.timestamp_seconds(F.lit(1742004000))  # 2025-03-15 02:00 UTC
+        row = spark.range(1).select(business_date(late, "UTC"), business_date(late, "Asia/Shanghai"),
+                                    business_date(late, "America/New_York")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [d.day for d in row] == [15, 15, 14]

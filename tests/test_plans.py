@@ -46,3 +46,12 @@ def test_first_order_join_is_on_the_unique_order_id(spark, sf001):
 def test_search_reads_only_the_day_of_orders(spark, sf001):
     plan = _plan(sales.gender_share(spark, sf001))
     assert "GreaterThanOrEqual(create_time,2025-03-15T00:00)" in plan
+
+
+def test_category_without_a_parent_has_no_parent_id(spark):
+    from shopstream.operators.sales import category_hierarchy
+    c1 = spark.createDataFrame([(1, "a")], "id long, name string")
+    c2 = spark.createDataFrame([(10, "b", 1), (11, "c", 77)], "id long, name string, category1_id long")
+    c3 = spark.createDataFrame([(100, "d", 10), (101, "e", 11), (102, "f", 12)], "id long, name string, category2_id long")
+    got = sorted((r.category3_id, r.category2_id, r.category1_id) for r in category_hierarchy(c1, c2, c3).collect())
+    assert got == [(100, 10, 1), (101, 11, None), (102, 12, None)]

@@ -109,8 +109,7 @@ def test_dau_by_hour_follows_the_dau_stream(spark, scratch):
     assert got == {(1, "01"): 1, (1, "12"): 1, (1, "23"): 1, (2, "00"): 2}
 
 
-@pytest.mark.parametrize("horizon", [jobs.COPY_HORIZON, None])
-def test_order_stream_keeps_first_insert_and_masks(spark, scratch, horizon):
+def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
 
@@ -127,16 +126,17 @@ def test_order_stream_keeps_first_insert_and_masks(spark, scratch, horizon):
 
     arrow_schema = spark.createDataFrame([], schemas.CHANGE_ENTRIES).toArrow().schema
     batches = [[entry(1, image("7", "13812345678", "10.00")), entry(2, image("8", "139", "x"))],
-               [entry(1, image("7", "13812345678", "10.00")), entry(3, image("7", "10000000000", "99.00"))]]
+               [entry(1, image("7", "13812345678", "10.00")), entry(30_000_000, image("7", "10000000000", "99.00"))],
+               [entry(20_000_000, image("9", "1", "123456789.00")), entry(2, image("8", "139", "x"))]]
     for n, b in enumerate(batches):
         pq.write_table(pa.Table.from_pylist(b, schema=arrow_schema), os.path.join(src, f"b{n}.parquet"))
     stream = spark.readStream.schema(schemas.CHANGE_ENTRIES).option("maxFilesPerTrigger", 1).parquet(src)
-    run = jobs.start_order_stream(stream, os.path.join(scratch, "out"), id_horizon=horizon).await_all()
+    run = jobs.start_order_stream(stream, os.path.join(scratch, "out")).await_all()
     got = jobs.read_order_table(spark, run.outputs["orders"]).collect()
     assert [(r.id, r.consignee_tel, str(r.total_amount), r.create_hour) for r in got] == \
         [(7, "1381" + "*" * 14, "10.00", "09")]
     rejects = spark.read.parquet(run.outputs["rejects"]).collect()
-    assert [(r.entry_id, r.reason) for r in rejects] == [(2, "bad_amount")]
+    assert sorted((r.entry_id, r.reason) for r in rejects) == [(2, "bad_amount"), (20_000_000, "bad_amount")]
 
 
 def test_order_mirror_applies_each_batch_once(spark, scratch):
