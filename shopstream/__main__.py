@@ -60,9 +60,7 @@ def _start_stream(spark, job, base_dir, out_dir, trigger):
         return jobs.start_order_stream(entries(), out_dir, trigger=trigger)
     if job == "order_relay":
         return jobs.start_order_relay(entries(), out_dir, trigger=trigger)
-    from shopstream.sources.tables import read_table
-    return jobs.start_order_mirror(spark, entries(), read_table(spark, base_dir, "order_info"), out_dir,
-                                   trigger=trigger)
+    return jobs.start_order_mirror(entries(), out_dir, trigger=trigger)
 
 
 def main(argv=None) -> int:

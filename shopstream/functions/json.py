@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.schemas import LOG_BODY
 
 
+#: Follows a body while it is parsed: only a body that ends where its object ends leaves it in place.
+_END = "end of body"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_log_body(body: Column) -> Column:
     """Parse a log body against the declared :data:`LOG_BODY` schema.
 
-    Returns a struct.  A NULL struct means a NULL or blank body; a non-NULL
-    ``_corrupt_record`` means malformed JSON or a JSON value that is not an
-    object.
+    Returns an array whose first element holds the fields.  Ask
+    :func:`is_json_object` whether the body was one JSON object and nothing
+    else: blank or malformed text, other JSON values, single quotes and text
+    after the object are refused, a repeated key is not.
     """
-    return F.from_json(body, LOG_BODY, {"mode": "PERMISSIVE",
-                                        "columnNameOfCorruptRecord": "_corrupt_record"})
+    listed = F.concat(F.lit("["), body, F.lit(f',{{"type":"{_END}"}}]'))
+    return F.from_json(listed, T.ArrayType(LOG_BODY), _STRICT)
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when a parsed body is a JSON object (see :func:`parse_log_body`)."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    whole = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["type"] == _END)
+    return F.coalesce(whole, F.lit(False))
 
 
 def variant_text(v: Column) -> Column:
@@ -39,29 +47,27 @@ def json_field(json: Column, name: str) -> Column:
     return F.get_json_object(json, f"$.{name}")
 
 
-def json_object(json: Column) -> Column:
-    """A JSON object text as ``MAP<STRING, VARIANT>`` in its own key order;
-    NULL for anything else (blank, malformed, not an object, or an object with
-    a repeated key).  The strict check runs first and the map is only built
-    for bodies that pass it, so a bad body never fails the job."""
-    kind = F.schema_of_variant(F.try_parse_json(json))
-    return F.when(F.coalesce(kind.startswith("OBJECT"), F.lit(False)), F.from_json(json, "map<string,variant>"))
-
-
 def stamp_ingest_time(json: Column, now_ms: Column) -> Column:
     """Set ``ts`` of a JSON object text to ``now_ms``, replacing any client value.
 
     Every other key keeps its JSON value unchanged (numbers stay numbers).
-    Returns NULL for text that is not a JSON object (see :func:`json_object`).
+    Returns NULL for text that is not a JSON object.
     """
-    return stamp_object(json_object(json), now_ms)
+    return F.when(is_json_object(parse_log_body(json)), stamp_object(json, now_ms))
+
 
+def stamp_object(json: Column, now_ms: Column) -> Column:
+    """The text of a JSON object, known to be one, with ``ts`` set to ``now_ms``.
 
-def stamp_object(obj: Column, now_ms: Column) -> Column:
-    """The JSON text of a parsed object (:func:`json_object`) with ``ts`` set to ``now_ms``."""
-    kept = F.map_filter(obj, lambda k, v: k != F.lit("ts"))
-    stamped = F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(now_ms.cast("string"))))
-    return F.to_json(stamped)
+    An object that repeats a key cannot become a map; it keeps its text and
+    takes the stamp as its last key, which JSON readers prefer to earlier ones.
+    """
+    # The map is only built for text that passes the variant parser, so no body fails the job.
+    unique = F.try_parse_json(json).isNotNull()
+    kept = F.map_filter(F.from_json(json, "map<string,variant>"), lambda k, v: k != F.lit("ts"))
+    stamped = F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(now_ms.cast("string")))))
+    appended = F.concat(F.regexp_replace(json, r"\}\s*$", ',"ts":'), now_ms.cast("string"), F.lit("}"))
+    return F.when(unique, stamped).otherwise(appended)
 
 
 def to_json_record(*cols) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.cdc import columns_to_map, image_value
+from shopstream.functions.cdc import columns_to_map, image_value, trim_values
 from shopstream.functions.text import DECIMAL_NUMBER, decimal_amount, whole_number
 from shopstream.functions.time import parse_wall_clock, utc_date
 from shopstream.schemas import ORDER_INFO, USER_INFO
@@ -19,6 +19,8 @@ from shopstream.schemas import ORDER_INFO, USER_INFO
 ROWDATA = "ROWDATA"
 ORDER_TABLE = "order_info"
 USER_TABLE = "user_info"
+#: Columns of an order that hold a number or a time.
+TYPED_ORDER_COLUMNS = [f.name for f in ORDER_INFO.fields if f.dataType.simpleString() != "string"]
 
 
 def rowdata(entries: DataFrame) -> DataFrame:
@@ -120,21 +122,31 @@ def order_message(fields: Column) -> Column:
 def order_rejects(entries: DataFrame) -> DataFrame:
     """Inserted order rows that cannot be typed, with the first failing reason:
     ``no_id``, ``bad_create_time`` or ``bad_amount``.  No values are shown."""
-    return insert_rejects(row_changes(entries, ORDER_TABLE, ["INSERT"])).distinct()
+    a = F.col("after")
+    amount_text = image_value(a, "total_amount")
+    reason = (F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
+               .when(parse_wall_clock(image_value(a, "create_time")).isNull(), F.lit("bad_create_time"))
+               .when(amount_text.isNotNull() & ~amount_text.rlike(DECIMAL_NUMBER), F.lit("bad_amount")))
+    r = row_changes(entries, ORDER_TABLE, ["INSERT"])
+    return r.select("entry_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def insert_rejects(r: DataFrame, must_fit: bool = False) -> DataFrame:
-    """Reject reasons of exploded order inserts (``entry_id, row_no, after``), copies kept.
+def order_insert_images(entries: DataFrame) -> DataFrame:
+    """Inserted orders on their way to the order table: ``entry_id, row_no, after, reason``.
 
-    With ``must_fit``, an amount too large for the order table is a ``bad_amount`` too.
+    White space around numbers and times is removed.  ``reason`` says why the
+    order table cannot take the row (``no_id``, ``bad_create_time``,
+    ``bad_amount``, also for an amount that is too large) and is NULL where it can.
     """
+    r = row_changes(entries, ORDER_TABLE, ["INSERT"]).select(
+        "entry_id", "row_no", trim_values(F.col("after"), TYPED_ORDER_COLUMNS).alias("after"))
     a = F.col("after")
-    amount_text = image_value(a, "total_amount")
-    bad_amount = decimal_amount(amount_text, 10, 2).isNull() if must_fit else ~amount_text.rlike(DECIMAL_NUMBER)
-    reason = (F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
-               .when(parse_wall_clock(image_value(a, "create_time")).isNull(), F.lit("bad_create_time"))
-               .when(amount_text.isNotNull() & bad_amount, F.lit("bad_amount")))
-    return r.select("entry_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    created, amount_text = image_value(a, "create_time"), image_value(a, "total_amount")
+    readable_time = created.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$") & parse_wall_clock(created).isNotNull()
+    return r.withColumn("reason", F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
+                        .when(~F.coalesce(readable_time, F.lit(False)), F.lit("bad_create_time"))
+                        .when(amount_text.isNotNull() & decimal_amount(amount_text, 10, 2).isNull(),
+                              F.lit("bad_amount")))
 
 
 def feed_changes(entries: DataFrame, table: str) -> DataFrame:

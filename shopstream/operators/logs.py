@@ -60,11 +60,13 @@ def parse_logs(logs: DataFrame, tz: str = "UTC") -> DataFrame:
     parts.  One output row per input row.
     """
     j = parse_log_body(F.col("body"))
-    parsed = logs.select("log_offset", "received_ms", "body", j.alias("_j"))
+    listed = logs.select("log_offset", "received_ms", "body", j.alias("_all"))
+    parsed = listed.select("log_offset", "received_ms", "body", is_json_object(F.col("_all")).alias("parsed"),
+                           F.get("_all", F.lit(0)).alias("_j"))
     mid = variant_text(F.col("_j.mid"))
     out = parsed.select(
         "log_offset", "received_ms", "body",
-        is_json_object(F.col("_j")).alias("parsed"),
+        "parsed",
         F.col("_j.type").alias("log_type"),
         mid.alias("mid"),
         (variant_is_text(F.col("_j.mid")) & (F.coalesce(mid, F.lit("")) != "")).alias("mid_is_text"),

@@ -180,35 +180,40 @@ def apply_user_changes(users: DataFrame, entries: DataFrame) -> DataFrame:
                     F.coalesce(F.col("new_gender"), F.col("gender")).alias("gender"))
 
 
-def _mirror_upsert(base: DataFrame, entries: DataFrame, table: str, schema, typed) -> DataFrame:
-    c = feed_changes(entries, table)
-    last = last_change_per_id(c, ["event_type", "after"])
-    upserts = last.where(F.col("event_type") != "DELETE").select(*typed(F.col("after")))
-    kept = base.join(last.select("id"), "id", "left_anti")
-    return kept.select(*schema.fieldNames()).unionByName(upserts.select(*schema.fieldNames()))
+def apply_last_changes(base: DataFrame, last: DataFrame, schema) -> DataFrame:
+    """``base`` with the last change per id (``id, event_type, row``) applied: a
+    delete removes the row, any other change puts ``row`` in its place."""
+    j = base.join(last, "id", "full_outer").where(~F.col("event_type").eqNullSafe("DELETE"))
+    changed = F.col("event_type").isNotNull()
+    return j.select("id", *[F.when(changed, F.col("row")[c]).otherwise(base[c]).alias(c)
+                            for c in schema.fieldNames() if c != "id"])
+
+
+def last_rows(entries: DataFrame, table: str, typed) -> DataFrame:
+    """The last change per id in the feed, ``id, event_type, row, entry_id, row_no``, its row typed."""
+    last = last_change_per_id(feed_changes(entries, table).select("*", F.col("entry_id").alias("_e"),
+                                                                  F.col("row_no").alias("_r")),
+                              ["event_type", "after", "_e", "_r"])
+    return last.select("id", "event_type", F.struct(*typed(F.col("after"))).alias("row"),
+                       F.col("_e").alias("entry_id"), F.col("_r").alias("row_no"))
 
 
 def order_mirror_upsert(orders: DataFrame, entries: DataFrame) -> DataFrame:
     """Current copy of ``order_info``: the last insert, update or delete per id
     in the feed wins; other orders keep their row."""
-    return _mirror_upsert(orders, entries, ORDER_TABLE, ORDER_INFO, typed_order)
+    return apply_last_changes(orders, last_rows(entries, ORDER_TABLE, typed_order), ORDER_INFO)
 
 
 def user_mirror_upsert(users: DataFrame, entries: DataFrame) -> DataFrame:
     """Current copy of ``user_info``, by the same rule as :func:`order_mirror_upsert`."""
-    return _mirror_upsert(users, entries, USER_TABLE, USER_INFO, typed_user)
+    return apply_last_changes(users, last_rows(entries, USER_TABLE, typed_user), USER_INFO)
 
 
 def order_stream_rows(inserts: DataFrame) -> DataFrame:
-    """Typed order rows from inserted images (``entry_id, row_no, after``):
-    masked phone, creation date, hour and minute.  Rows whose id, create time
-    or a present amount does not parse are left to the rejects output."""
-    a = F.col("after")
-    typed = inserts.select("entry_id", "row_no", *typed_order(a),
-                           image_value(a, "total_amount").alias("_amount_text"))
-    ok = (F.col("id").isNotNull() & F.col("create_time").isNotNull()
-          & (F.col("_amount_text").isNull() | F.col("total_amount").isNotNull()))
-    typed = typed.where(ok).withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
+    """Typed order rows from inserted images (``entry_id, row_no, after``) that the
+    order table can take: masked phone, creation date, hour and minute."""
+    typed = inserts.select("entry_id", "row_no", *typed_order(F.col("after")))
+    typed = typed.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
     parts = order_time_parts(F.col("create_time"))
     return typed.select("entry_id", "row_no", *ORDER_INFO.fieldNames(),
                         *[c.alias(n) for n, c in parts.items()])

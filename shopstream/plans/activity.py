@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import utc_day_range_ms
-from shopstream.operators import activity, events, logs as logops
-from shopstream.plans.params import (DEFAULT_DATE, DEFAULT_HOT_SHARE,
+from shopstream.operators import activity, events, logs as logops, sessions
+from shopstream.plans.params import (DEFAULT_BATCHES, DEFAULT_DATE, DEFAULT_LATE_DAYS, DEFAULT_HOT_SHARE,
                                      DEFAULT_LATE_THRESHOLD_MS)
+from shopstream.session import new_run_dir
+from shopstream.sources.sinks import read_rebuilt
 from shopstream.sources.tables import read_feed, read_table
 
 
@@ -49,8 +51,8 @@ startups AS (
 
 
 def dau_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The DAU table rebuilt from the whole log: one row per device and UTC day."""
-    return activity.dau_table(_logs(spark, base_dir))
+    """Rebuild the DAU table from the whole log in a new folder: one row per device and UTC day."""
+    return read_rebuilt(activity.dau_table(_logs(spark, base_dir)), new_run_dir(spark, "dau_batch"), "log_date")
 
 
 DAU_BATCH_SQL = "WITH" + PARSED_LOGS_SQL + """,
@@ -407,3 +409,46 @@ def new_devices_by_hour(spark: SparkSession, base_dir: str, date=DEFAULT_DATE) -
 NEW_DEVICES_BY_HOUR_SQL = "WITH" + PARSED_LOGS_SQL + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY ts, log_offset) AS rn FROM startups)
 SELECT log_hour AS hour, count(*) AS new_devices FROM r WHERE rn = 1 AND log_date = DATE '{date}' GROUP BY log_hour"""
+
+
+def session_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that a device sends between each start-up and its next."""
+    return sessions.session_lengths(_logs(spark, base_dir))
+
+
+SESSION_LENGTHS_SQL = "WITH" + PARSED_LOGS_SQL + """,
+r AS (SELECT DISTINCT log_offset, received_ms, is_startup, body->>'$.mid' AS mid FROM recs WHERE is_object AND mid_is_text),
+n AS (SELECT *, count(*) FILTER (WHERE is_startup) OVER (PARTITION BY mid ORDER BY received_ms, log_offset) AS session FROM r),
+s AS (SELECT mid, session, min(log_offset) FILTER (WHERE is_startup) AS log_offset,
+             min(received_ms) FILTER (WHERE is_startup) AS started_ms, count(*) - 1 AS events
+      FROM n WHERE session > 0 GROUP BY mid, session)
+SELECT log_offset, mid, started_ms, lead(started_ms) OVER (PARTITION BY mid ORDER BY session) AS next_started_ms, events
+FROM s"""
+
+
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between the app's pages and each one's share of the page's exits."""
+    return sessions.page_flow(_logs(spark, base_dir))
+
+
+PAGE_FLOW_SQL = "WITH" + PARSED_LOGS_SQL + """,
+e AS (SELECT DISTINCT log_offset, body->>'$.pgid' AS p, body->>'$.npgid' AS q FROM recs WHERE is_object AND NOT is_startup),
+m AS (SELECT CASE WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN TRY_CAST(p AS INTEGER) END AS pgid,
+             CASE WHEN regexp_full_match(q, '[+-]?[0-9]+') THEN TRY_CAST(q AS INTEGER) END AS npgid FROM e),
+c AS (SELECT pgid, npgid, count(*) AS moves FROM m WHERE pgid IS NOT NULL AND npgid IS NOT NULL GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY pgid) AS share FROM c"""
+
+
+def late_startups_dropped(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES,
+                          late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Start-ups that the DAU stream drops as late when the log arrives in ``batches`` parts."""
+    return events.late_startups(_logs(spark, base_dir), batches, late_days)
+
+
+LATE_STARTUPS_DROPPED_SQL = "WITH" + PARSED_LOGS_SQL + """,
+placed AS (SELECT log_offset, (row_number() OVER (ORDER BY log_offset) - 1) * 30 // count(*) OVER () AS batch
+           FROM (SELECT DISTINCT log_offset FROM app_logs)),
+s AS (SELECT DISTINCT log_offset, log_date, batch FROM startups JOIN placed USING (log_offset)),
+newest AS (SELECT DISTINCT s.log_offset, (SELECT max(log_date) FROM s e WHERE e.batch < s.batch) AS day FROM s)
+SELECT count(*) FILTER (WHERE day - log_date > 1) AS dropped, count(*) AS startups, 1 AS late_days, 30 AS batches
+FROM s JOIN newest USING (log_offset)"""

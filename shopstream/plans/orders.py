@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import cdc, metrics, orders
+from shopstream.operators import cdc, history, metrics, orders
+from shopstream.plans import writes
 from shopstream.plans.activity import PARSED_LOGS_SQL
 from shopstream.plans.params import DEFAULT_DATE
-from shopstream.schemas import BUSINESS_TABLES
+from shopstream.schemas import BUSINESS_TABLES, ORDER_INFO, PAYMENT_INFO, USER_INFO
 from shopstream.session import new_run_dir
 from shopstream.sources.tables import business_table_load as load_table
 from shopstream.sources.tables import read_feed, read_table, table_path
@@ -151,11 +152,6 @@ SELECT day, table_name, entry_type, event_type, count(*) AS entries, sum(n) AS r
 FROM e GROUP BY ALL"""
 
 
-def cdc_order_relay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order messages: one flat camelCase record per inserted order row."""
-    return cdc.cdc_order_relay(_entries(spark, base_dir))
-
-
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted order rows that cannot be typed, with the reason."""
     return cdc.order_rejects(_entries(spark, base_dir))
@@ -216,8 +212,10 @@ FROM order_info"""
 
 
 def derive_payments(spark: SparkSession, base_dir: str, date=DEFAULT_DATE) -> DataFrame:
-    """Payment rows of ``date`` for paid orders created or operated that day."""
-    return orders.derive_payments(read_table(spark, base_dir, "order_info"), date)
+    """The payments of ``date``, added to a new payment table: paid orders created or operated that day."""
+    path = new_run_dir(spark, "payments")
+    writes.append_payments(spark, base_dir, path, date)
+    return spark.read.schema(PAYMENT_INFO).parquet(path).select(*PAYMENT_INFO.fieldNames())
 
 
 DERIVE_PAYMENTS_SQL = """
@@ -322,7 +320,8 @@ UNION ALL SELECT {names} FROM up"""
 
 def order_mirror_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order table with the feed's inserts, updates and deletes applied by id."""
-    return orders.order_mirror_upsert(read_table(spark, base_dir, "order_info"), _entries(spark, base_dir))
+    return spark.read.schema(ORDER_INFO).parquet(
+        writes.write_order_mirror(spark, base_dir, new_run_dir(spark, "order_mirror")))
 
 
 ORDER_MIRROR_UPSERT_SQL = _mirror_sql("order_info", ORDER_FIELDS_SQL)
@@ -330,7 +329,8 @@ ORDER_MIRROR_UPSERT_SQL = _mirror_sql("order_info", ORDER_FIELDS_SQL)
 
 def user_mirror_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user table with the feed's inserts, updates and deletes applied by id."""
-    return orders.user_mirror_upsert(read_table(spark, base_dir, "user_info"), _entries(spark, base_dir))
+    return spark.read.schema(USER_INFO).parquet(
+        writes.write_user_mirror(spark, base_dir, new_run_dir(spark, "user_mirror")))
 
 
 USER_MIRROR_UPSERT_SQL = _mirror_sql("user_info", USER_FIELDS_SQL)
@@ -415,3 +415,46 @@ WHERE u.user_id IS NOT NULL GROUP BY u.log_date"""
 
 
 DAILY_BUYER_CONVERSION_SQL = _conversion_sql()
+
+
+def realtime_hour(spark: SparkSession, base_dir: str, id: str = "dau", date=DEFAULT_DATE) -> DataFrame:
+    """The dashboard's hourly curve of the metric ``id`` (``dau`` or ``orderAmount``) against the day before."""
+    curve = metrics.realtime_hour(id, read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
+    return curve.select("hour", *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("today", "yesterday")])
+
+
+REALTIME_HOUR_SQL = "WITH" + PARSED_LOGS_SQL + """,
+hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h)),
+firsts AS (SELECT log_date, mid, strftime(epoch_ms(min(ts)), '%H') AS hour FROM startups GROUP BY log_date, mid)
+SELECT h.hour, CAST(count(*) FILTER (WHERE log_date = DATE '{date}') AS DECIMAL(20,2)) AS today,
+       CAST(count(*) FILTER (WHERE log_date = DATE '{date}' - INTERVAL 1 DAY) AS DECIMAL(20,2)) AS yesterday
+FROM hours h LEFT JOIN firsts f ON f.hour = h.hour GROUP BY h.hour"""
+
+
+def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose stored row is not the state the change feed ends in."""
+    return history.order_reconciliation(read_table(spark, base_dir, "order_info"), _entries(spark, base_dir))
+
+
+def order_user_level_then(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with the loyalty level its customer held when ordering."""
+    return history.order_user_level_then(_entries(spark, base_dir), read_table(spark, base_dir, "user_info"))
+
+
+ORDER_USER_LEVEL_THEN_SQL = f"""
+WITH ins AS (SELECT entry_id, row_no, {whole_sql(image_sql('r.after_columns', 'id'))} AS order_id,
+                    {whole_sql(image_sql('r.after_columns', 'user_id'))} AS user_id,
+                    {decimal_sql(image_sql('r.after_columns', 'total_amount'), 10, 2)} AS total_amount
+             FROM {changes_sql('order_info', "'INSERT'")}),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY entry_id, row_no) AS rn
+                     FROM ins WHERE order_id IS NOT NULL) WHERE rn = 1),
+c AS (SELECT DISTINCT entry_id * 1000 + row_no AS pos, event_type, {whole_sql(image_sql('r.after_columns', 'id'))} AS user_id,
+             {image_sql('r.after_columns', 'user_level')} AS level, {image_sql('r.before_columns', 'user_level')} AS was
+      FROM {changes_sql('user_info', "'INSERT','UPDATE'")}),
+past AS (SELECT o.order_id, arg_max(struct_pack(v := c.level), c.pos) AS l FROM o JOIN c
+         ON c.user_id = o.user_id AND c.pos < o.entry_id * 1000 + o.row_no GROUP BY o.order_id),
+firsts AS (SELECT user_id, arg_min(struct_pack(v := was), pos) AS l FROM c WHERE event_type = 'UPDATE' GROUP BY user_id)
+SELECT o.order_id, o.user_id, o.total_amount,
+       CASE WHEN past.l IS NOT NULL THEN past.l.v WHEN firsts.l IS NOT NULL THEN firsts.l.v ELSE u.user_level END AS user_level
+FROM o LEFT JOIN past ON past.order_id = o.order_id LEFT JOIN firsts ON firsts.user_id = o.user_id
+LEFT JOIN user_info u ON u.id = o.user_id"""

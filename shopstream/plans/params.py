@@ -11,6 +11,7 @@ DEFAULT_PAGE_SIZE = 20
 DEFAULT_LATE_THRESHOLD_MS = 86_400_000
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_LATE_DAYS = 1
+DEFAULT_BATCHES = 30
 
 
 def render_sql(sql: str, **params) -> str:

@@ -42,32 +42,9 @@ def dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE
     return jobs.read_dau_table(spark, run.outputs["dau"])
 
 
-def late_startups_dropped(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
-    """Start-ups the streaming de-duplication dropped as later than its horizon,
-    with the number of device-days it kept.
-
-    ``dropped`` is Spark's count of rows behind the watermark at the state
-    operator.  A micro-batch's start-ups of one device and day are merged
-    before that check, so a late device-day counts once per micro-batch and
-    input split however many start-ups it had.  Spark judges lateness against
-    the previous micro-batch's watermark, so it may keep slightly more than
-    the horizon requires, never less.
-    """
-    run = run_dau_stream(spark, base_dir, late_days)
-    kept = jobs.read_dau_table(spark, run.outputs["dau"])
-    return kept.agg(F.count(F.lit(1)).alias("kept")).select(
-        F.lit(run.dropped_by_watermark(0)).cast("long").alias("dropped"), "kept",
-        F.lit(late_days).alias("late_days"))
-
-
 def stream_dau_by_hour(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """Newly active devices per day and hour, as last updated by the stream."""
-    dau = run_dau_stream(spark, base_dir, late_days)
-    out = new_run_dir(spark, "stream_dau_by_hour")
-    run = jobs.start_dau_by_hour(spark, dau.outputs["dau"], out, late_days).await_all()
-    schema = T.StructType([T.StructField("log_date", T.DateType()), T.StructField("log_hour", T.StringType()),
-                           T.StructField("dau", T.LongType())])
-    return jobs.latest_rows(spark, run.outputs["counts"], schema, ["log_date", "log_hour"])
+    return jobs.read_dau_by_hour(spark, run_dau_stream(spark, base_dir, late_days).outputs["hourly"])
 
 
 def event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,6 +100,23 @@ def order_relay_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(run.outputs["topic"]).select("entry_id", "row_no", "value")
 
 
+def cdc_order_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published order messages as one flat camelCase record per inserted order row."""
+    return order_relay_messages(spark, base_dir).select(
+        "entry_id", "row_no", F.from_json("value", "map<string,string>").alias("fields"))
+
+
+def order_stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the shop and of its older system that the streaming order table cannot take, and why."""
+    rejects = None
+    for source, table in (("change", "change_entries"), ("import", "import_entries")):
+        run = jobs.start_order_stream(table_stream(spark, base_dir, table), new_run_dir(spark, "order_stream")).await_all()
+        found = spark.read.schema("entry_id long, row_no int, reason string").parquet(run.outputs["rejects"]).select(
+            F.lit(source).alias("source"), "entry_id", "row_no", "reason")
+        rejects = found if rejects is None else rejects.unionByName(found)
+    return rejects
+
+
 def _stream_sql():
     """SQL statements of the stream results (for a stream read in order, with
     nothing beyond the lateness horizon)."""

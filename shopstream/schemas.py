@@ -26,14 +26,12 @@ CHANGE_ENTRIES = _struct(("entry_id", L), ("log_file", S), ("log_pos", L), ("exe
                          ("event_type", S), ("rows", T.ArrayType(CHANGE_ROW)))
 
 # The JSON body of an app log.  Values are read as text; mid is kept as a
-# variant so a number or object can be told apart from a string.  Malformed
-# bodies land in _corrupt_record.
+# variant so a number or object can be told apart from a string.
 LOG_BODY = T.StructType([
     T.StructField("type", S), T.StructField("mid", T.VariantType()), T.StructField("uid", S),
     T.StructField("os", S), T.StructField("appid", S), T.StructField("area", S),
     T.StructField("ch", S), T.StructField("vs", S), T.StructField("evid", S),
     T.StructField("pgid", S), T.StructField("npgid", S), T.StructField("itemid", S),
-    T.StructField("_corrupt_record", S),
 ])
 
 ORDER_INFO = _struct(
@@ -67,6 +65,7 @@ PAYMENT_INFO = _struct(("order_id", L), ("out_trade_no", S), ("user_id", L),
 TABLES = {
     "app_logs": APP_LOGS,
     "change_entries": CHANGE_ENTRIES,
+    "import_entries": CHANGE_ENTRIES,
     "order_info": ORDER_INFO,
     "order_detail": ORDER_DETAIL,
     "user_info": USER_INFO,

@@ -60,6 +60,19 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of partition ``column`` that have a folder directly below ``path``."""
+    p, fs = _fs_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [n[len(column) + 1:] for n in names if n.startswith(f"{column}=")]
+
+
+def read_rebuilt(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+    """Write ``df`` with :func:`rebuild_partitions` and return the table as it is then."""
+    rebuild_partitions(df, path, partition_col)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version of a versioned table, or None."""
     versions = _versions(spark, root)

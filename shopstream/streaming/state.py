@@ -6,8 +6,8 @@ keep the row with the smallest stream position.
 
 :func:`first_per_key` is a streaming aggregation (JVM only, with partial
 aggregation before the shuffle) that keeps ``min_by(row, position)`` per key
-and the batch time at which the key was first seen; in update mode, keys
-whose first-seen time is the current batch are exactly the new keys.  The key
+and the earliest and latest batch time at which the key was seen; in update
+mode, touched keys that were seen at one batch time only are exactly the new ones.  The key
 contains the event-time column, so the watermark evicts closed keys: state
 stays bounded by the horizon, survives restarts in the checkpoint, and rows
 behind the watermark are counted by Spark as ``numRowsDroppedByWatermark``.
@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLOCK = "_clock"
-
 
 def first_per_key(df: DataFrame, event_time: str, delay: str, keys, position, columns) -> DataFrame:
     """New keys of this micro-batch with their row of smallest ``position``.
@@ -31,24 +29,12 @@ def first_per_key(df: DataFrame, event_time: str, delay: str, keys, position, co
     """
     rest = [c for c in columns if c not in keys and c != event_time]
     order = [position] if isinstance(position, str) else list(position)
-    # current_timestamp() is the micro-batch's time: fixed within a batch,
-    # rising across batches and reused when a batch is replayed.
+    # current_timestamp() is the micro-batch's time: fixed within a batch and
+    # reused when a batch is replayed.  It need not rise from batch to batch.
     agg = (df.withColumn("_batch_time", F.current_timestamp())
              .withWatermark(event_time, delay)
              .groupBy(event_time, *keys)
              .agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"),
-                  F.min("_batch_time").alias("_first_seen")))
-    fresh = agg.where(F.col("_first_seen") == F.current_timestamp())
+                  F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")))
+    fresh = agg.where(F.col("_first_seen") == F.col("_last_seen"))
     return fresh.select(*keys, "_first.*").select(*[c for c in columns if c != event_time])
-
-
-def drop_copies(df: DataFrame, keys, position: str, horizon: int) -> DataFrame:
-    """Drop redelivered copies of a record: rows are copies when they share
-    ``keys``.  The stream is read in ``position`` order, so a copy arrives
-    within ``horizon`` positions of the original; state older than that is
-    evicted by a watermark on the position clock."""
-    # Shifted by one so that position 0 is not at the initial watermark (0),
-    # which would count it as late.
-    clocked = df.withColumn(CLOCK, F.timestamp_millis(F.col(position) + 1))
-    return (clocked.withWatermark(CLOCK, f"{horizon} milliseconds")
-                   .dropDuplicates([*keys, CLOCK]).drop(CLOCK))

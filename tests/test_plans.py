@@ -3,7 +3,10 @@ read, and no batch query runs Python code."""
 
 import pytest
 
+from shopstream.operators.orders import derive_payments
 from shopstream.plans import activity, orders, sales
+from shopstream.plans.params import DEFAULT_DATE
+from shopstream.sources.tables import read_table
 
 
 def _plan(df):
@@ -24,7 +27,7 @@ def test_feed_filters_reach_the_change_scan(spark, sf001):
 
 
 def test_payment_date_filter_is_pushed(spark, sf001):
-    plan = _plan(orders.derive_payments(spark, sf001))
+    plan = _plan(derive_payments(read_table(spark, sf001, "order_info"), DEFAULT_DATE))
     assert "Or(And(GreaterThanOrEqual(create_time" in plan
 
 

@@ -100,12 +100,7 @@ def test_dau_by_hour_follows_the_dau_stream(spark, scratch):
         _write_batch(src, n, rows)
     stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
     dau = jobs.start_dau_stream(stream, os.path.join(out, "dau"), late_days=1).await_all()
-    run = jobs.start_dau_by_hour(spark, dau.outputs["dau"], os.path.join(out, "hourly")).await_all()
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("log_date", T.DateType()), T.StructField("log_hour", T.StringType()),
-                           T.StructField("dau", T.LongType())])
-    got = {(r.log_date.day, r.log_hour): r.dau
-           for r in jobs.latest_rows(spark, run.outputs["counts"], schema, ["log_date", "log_hour"]).collect()}
+    got = {(r.log_date.day, r.log_hour): r.dau for r in jobs.read_dau_by_hour(spark, dau.outputs["hourly"]).collect()}
     assert got == {(1, "01"): 1, (1, "12"): 1, (1, "23"): 1, (2, "00"): 2}
 
 
@@ -141,7 +136,6 @@ def test_order_stream_keeps_first_insert_and_masks(spark, scratch):
 
 def test_order_mirror_applies_each_batch_once(spark, scratch):
     from pyspark.sql import functions as F
-    from shopstream.sources.sinks import latest_version_path
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     arrow_schema = spark.createDataFrame([], schemas.CHANGE_ENTRIES).toArrow().schema
@@ -155,19 +149,20 @@ def test_order_mirror_applies_each_batch_once(spark, scratch):
                 "table_name": "order_info", "entry_type": "ROWDATA", "event_type": event,
                 "rows": [{"before_columns": before or [], "after_columns": after or []}]}
 
-    base = spark.createDataFrame([(1, "1"), (2, "1")], "id long, order_status string")
+    base = spark.createDataFrame([(1, "1"), (2, "1"), (5, "1")], "id long, order_status string")
     base = base.select(*[base[f.name] if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
                          for f in schemas.ORDER_INFO.fields])
     root = os.path.join(scratch, "mirror")
-    batches = [[entry(1, "UPDATE", img("1", "1"), img("1", "2")), entry(2, "INSERT", None, img("3", "1"))],
-               [entry(3, "DELETE", img("2", "1"), None)]]
+    moved, removed = entry(1, "UPDATE", img("1", "1"), img("1", "2")), entry(3, "DELETE", img("2", "1"), None)
+    batches = [[moved, entry(2, "INSERT", None, img("3", "1"))], [removed, entry(4, "UPDATE", img("1", "2"), img("1", "3"))],
+               # Copies of old entries come last: they change nothing.
+               [moved, entry(0, "UPDATE", img("2", "1"), img("2", "1"))]]
     for n, b in enumerate(batches):
         pq.write_table(pa.Table.from_pylist(b, schema=arrow_schema), os.path.join(src, f"b{n}.parquet"))
         stream = spark.readStream.schema(schemas.CHANGE_ENTRIES).option("maxFilesPerTrigger", 1).parquet(src)
-        jobs.start_order_mirror(spark, stream, base, root).await_all()
-    latest = latest_version_path(spark, root)
-    got = sorted((r.id, r.order_status) for r in spark.read.parquet(latest).collect())
-    assert got == [(1, "2"), (3, "1")]
+        run = jobs.start_order_mirror(stream, root).await_all()
+    got = sorted((r.id, r.order_status) for r in jobs.read_order_mirror(spark, run.outputs["changes"], base).collect())
+    assert got == [(1, "3"), (3, "1"), (5, "1")]
 
 
 def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
@@ -177,8 +172,9 @@ def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
     start = json.dumps({"type": "startup", "mid": "a", "ts": 1})
     event = json.dumps({"type": "Startup", "mid": "a", "pgid": 3})
     _write_batch(src, 0, [(0, _ms(1, 1, 0), start), (1, _ms(1, 1, 1), event), (2, _ms(1, 1, 2), "{trunc")])
-    # A made-up body with a repeated key is quarantined instead of failing the job.
-    _write_batch(src, 1, [(1, _ms(1, 1, 1), event), (3, _ms(2, 0, 5), start), (4, _ms(2, 0, 6), '{"a":1,"a":2}')])
+    # A made-up body with a repeated key is an object like any other; one with text after the object is not.
+    _write_batch(src, 1, [(1, _ms(1, 1, 1), event), (3, _ms(2, 0, 5), start), (4, _ms(2, 0, 6), '{"a":1,"a":2}'),
+                          (5, _ms(2, 0, 7), '{"a":1} x')])
     for _ in range(2):
         stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
         run = jobs.start_log_collect(stream, out).await_all()
@@ -186,8 +182,33 @@ def test_log_collect_stamps_routes_and_archives_once(spark, scratch):
     got = {r.log_offset: (r.topic, json.loads(r.value)) for r in routed}
     assert got == {0: ("startup", {"type": "startup", "mid": "a", "ts": _ms(1, 1, 0)}),
                    1: ("event", {"type": "Startup", "mid": "a", "pgid": 3, "ts": _ms(1, 1, 1)}),
-                   3: ("startup", {"type": "startup", "mid": "a", "ts": _ms(2, 0, 5)})}
+                   3: ("startup", {"type": "startup", "mid": "a", "ts": _ms(2, 0, 5)}),
+                   4: ("event", {"a": 2, "ts": _ms(2, 0, 6)})}
     archive = spark.read.text(run.outputs["archive"]).collect()
-    assert len(archive) == 3
+    assert len(archive) == 4
     rejects = spark.read.parquet(run.outputs["rejects"]).collect()
-    assert sorted((r.log_offset, r.body) for r in rejects) == [(2, "{trunc"), (4, '{"a":1,"a":2}')]
+    assert sorted((r.log_offset, r.body) for r in rejects) == [(2, "{trunc"), (5, '{"a":1} x')]
+
+
+def test_first_deliveries_far_out_of_order_are_kept(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    ev = json.dumps({"type": "event", "mid": "a"})
+    for n, offset in enumerate([20_000_001, 20_000_002, 5, 20_000_003, 5]):
+        _write_batch(src, n, [(offset, _ms(1, 1, n), ev)])
+    stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+    run = jobs.start_event_stream(stream, os.path.join(scratch, "out")).await_all()
+    got = spark.read.schema(jobs.EVENT_SCHEMA).parquet(run.outputs["events"]).collect()
+    assert sorted(r.log_offset for r in got) == [5, 20_000_001, 20_000_002, 20_000_003]
+
+
+def test_a_replayed_batch_replaces_its_own_rows_and_a_large_one_is_split(spark, scratch):
+    rows = spark.range(1000).selectExpr("date'2025-03-15' AS day", "id", "cast(id AS string) AS value")
+    for _ in range(2):
+        jobs.append_batch(rows, os.path.join(scratch, "t"), "day", "id", 3, rows_per_file=100)
+    jobs.append_batch(rows.limit(10), os.path.join(scratch, "t"), "day", "id", 4)
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 1010
+    files = [f for f in os.listdir(os.path.join(scratch, "t", "day=2025-03-15", "batch_id=3")) if f.endswith(".parquet")]
+    assert len(files) > 3
+    assert len([f for f in os.listdir(os.path.join(scratch, "t", "day=2025-03-15", "batch_id=4"))
+                if f.endswith(".parquet")]) == 1
