@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.cdc import columns_to_map, image_value, trim_values
-from shopstream.functions.text import DECIMAL_NUMBER, decimal_amount, whole_number
+from shopstream.functions.text import DECIMAL_NUMBER, decimal_amount, snake_to_camel, whole_number
 from shopstream.functions.time import parse_wall_clock, utc_date
 from shopstream.schemas import ORDER_INFO, USER_INFO
 
@@ -131,15 +131,23 @@ def order_rejects(entries: DataFrame) -> DataFrame:
     return r.select("entry_id", "row_no", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def order_insert_images(entries: DataFrame) -> DataFrame:
-    """Inserted orders on their way to the order table: ``entry_id, row_no, after, reason``.
+def order_message_rows(messages: DataFrame) -> DataFrame:
+    """Published order messages (``entry_id, row_no, value``) as change images again:
+    ``entry_id, row_no, after``.  A message that is no JSON object has an empty image."""
+    read = messages.select("entry_id", "row_no", F.from_json("value", "map<string,string>").alias("_m"))
+    columns = [F.struct(F.lit(f.name).alias("name"), F.col("_m")[snake_to_camel(F.lit(f.name))].alias("value"),
+                        F.lit(False).alias("is_null")) for f in ORDER_INFO.fields]
+    return read.select("entry_id", "row_no", F.array(*columns).alias("after"))
+
+
+def checked_orders(rows: DataFrame) -> DataFrame:
+    """Inserted order images (``entry_id, row_no, after``) with the ``reason`` to reject them.
 
     White space around numbers and times is removed.  ``reason`` says why the
     order table cannot take the row (``no_id``, ``bad_create_time``,
     ``bad_amount``, also for an amount that is too large) and is NULL where it can.
     """
-    r = row_changes(entries, ORDER_TABLE, ["INSERT"]).select(
-        "entry_id", "row_no", trim_values(F.col("after"), TYPED_ORDER_COLUMNS).alias("after"))
+    r = rows.select("entry_id", "row_no", trim_values(F.col("after"), TYPED_ORDER_COLUMNS).alias("after"))
     a = F.col("after")
     created, amount_text = image_value(a, "create_time"), image_value(a, "total_amount")
     readable_time = created.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$") & parse_wall_clock(created).isNotNull()

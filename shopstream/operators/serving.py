@@ -83,3 +83,20 @@ def merge_device_history(history: DataFrame | None, dau: DataFrame) -> DataFrame
     both = history.select("mid", "first_date", "last_date", "active_days").unionByName(new)
     return both.groupBy("mid").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
                                    F.sum("active_days").cast("long").alias("active_days"))
+
+
+def hourly_numbers(dau: DataFrame, orders: DataFrame) -> DataFrame:
+    """Active devices, new devices and order amount for every hour of every date in either table.
+
+    Returns ``date, hour, dau, new_devices, order_amount``, 24 rows per date.
+    """
+    first = dau.groupBy("mid").agg(F.min("log_date").alias("_first"))
+    devices = dau.join(first, "mid").groupBy(F.col("log_date").alias("date"), F.col("log_hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("log_date") == F.col("_first")).alias("new_devices"))
+    amounts = orders.groupBy(F.col("create_date").alias("date"), F.col("create_hour").alias("hour")).agg(
+        F.sum("total_amount").alias("order_amount"))
+    found = devices.join(amounts, ["date", "hour"], "full_outer")
+    every = F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0")))
+    zero = lambda c, kind: F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+    return (found.select("date").distinct().select("date", every.alias("hour")).join(found, ["date", "hour"], "left")
+            .select("date", "hour", zero("dau", "long"), zero("new_devices", "long"), zero("order_amount", AMOUNT)))

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.operators import serving
 from shopstream.plans.activity import PARSE_EVENT_LOGS_SQL, PARSED_LOGS_SQL
 from shopstream.plans.orders import (CDC_ORDER_RELAY_SQL, ORDER_FIELDS_SQL, ORDER_INSERTS_SQL, _typed_sql,
                                      changes_sql, image_sql)
 from shopstream.plans.params import DEFAULT_LATE_DAYS
 from shopstream.session import new_run_dir
-from shopstream.sources.streams import table_stream
+from shopstream.sources.streams import posted_logs, table_stream
 from shopstream.streaming import jobs
 
+#: Days within which no start-up counts as late: a century.
+NO_LATE_LIMIT = 36_500
+
 
 def _logs(spark, base_dir, max_files_per_trigger=None):
     return table_stream(spark, base_dir, "app_logs", max_files_per_trigger)
@@ -95,9 +99,7 @@ def order_relay_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The JSON order messages the relay job publishes to the order topic."""
     out = new_run_dir(spark, "order_relay")
     run = jobs.start_order_relay(_entries(spark, base_dir), out).await_all()
-    schema = T.StructType([T.StructField("entry_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
-                           T.StructField("value", T.StringType()), T.StructField("topic", T.StringType())])
-    return spark.read.schema(schema).parquet(run.outputs["topic"]).select("entry_id", "row_no", "value")
+    return spark.read.schema(jobs.ORDER_MESSAGE_SCHEMA).parquet(run.outputs["topic"]).select("entry_id", "row_no", "value")
 
 
 def cdc_order_relay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,6 +119,24 @@ def order_stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejects
 
 
+def dashboard_from_posts(spark: SparkSession, posts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Run every stage once over what has arrived and return the dashboard's hourly numbers.
+
+    ``posts`` is a stream of log posts and ``entries`` one of order changes.
+    Both are published to topics; the device and order tables are filled from
+    the topics, and the numbers come from these two tables alone.
+    """
+    out = new_run_dir(spark, "dashboard")
+    logs = jobs.start_log_collect(posted_logs(posts), f"{out}/logs").await_all()
+    relay = jobs.start_order_relay(entries, f"{out}/relay").await_all()
+    dau = jobs.start_dau_stream(jobs.startup_topic(spark, logs.outputs["routed"]), f"{out}/dau",
+                                late_days=NO_LATE_LIMIT).await_all()
+    messages = spark.readStream.schema(jobs.ORDER_MESSAGE_SCHEMA).parquet(relay.outputs["topic"])
+    orders = jobs.start_order_topic_stream(messages, f"{out}/orders").await_all()
+    return serving.hourly_numbers(jobs.read_dau_table(spark, dau.outputs["dau"]),
+                                  jobs.read_order_table(spark, orders.outputs["orders"]))
+
+
 def _stream_sql():
     """SQL statements of the stream results (for a stream read in order, with
     nothing beyond the lateness horizon)."""

@@ -78,6 +78,15 @@ def log_ingest(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     return lines.select(body.alias("body"), value.alias("raw"))
 
 
+def posted_logs(posts: DataFrame) -> DataFrame:
+    """Logs from form posts (``log_offset, received_ms, post``): the body is the
+    form field ``log``.  A post that cannot be decoded keeps its text as the
+    body, which is no JSON and so reaches the rejects."""
+    field = F.regexp_extract("post", r"(?:^|&)log=([^&]*)", 1)
+    body = F.when(F.col("post").rlike(r"(^|&)log="), F.try_url_decode(field))
+    return posts.select("log_offset", "received_ms", F.coalesce(body, F.col("post")).alias("body"))
+
+
 def cdc_source(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False) -> DataFrame:
     """Read decoded change entries (Parquet or JSON lines) with the declared schema."""
     reader = (spark.readStream if stream else spark.read).schema(schemas.CHANGE_ENTRIES)
