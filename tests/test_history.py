@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream import schemas
+from shopstream.operators.cdc import checked_orders, order_message_rows, row_changes
 from shopstream.operators.history import order_reconciliation, order_user_level_then
 from shopstream.operators.logs import parse_logs, route_logs
 from shopstream.operators.metrics import realtime_hour
+from shopstream.operators.orders import order_stream_rows
 from shopstream.operators.sessions import session_lengths
+from shopstream.sources.streams import posted_logs
 
 
 def _image(**values):
@@ -69,3 +72,34 @@ def test_unknown_curve_is_an_error(spark):
     for name in ("DAU", None, "newMid"):
         with pytest.raises(ValueError):
             realtime_hour(name, None, None, "2025-03-15")
+
+
+def test_orders_are_fit_for_the_table_or_rejected_with_a_reason(spark):
+    # Made-up values: id, create_time, total_amount and the reason expected.
+    cases = [(" 7 ", " 2025-03-01 ", " 1.5 ", None), ("7", "2025-03-01 10:00:00", None, None), (" ", "2025-03-01", "1", "no_id"),
+             ("99999999999999999999", "x", "x", "no_id"), ("7", "2025-02-30", "1", "bad_create_time"),
+             ("7", "2025-03-01T10:00:00", "1", "bad_create_time"), ("7", None, "1", "bad_create_time"),
+             ("7", "2025-03-01", " ", "bad_amount"), ("7", "2025-03-01", "1,000.00", "bad_amount"),
+             ("7", "2025-03-01", "99999999.994", None), ("7", "2025-03-01", "99999999.995", "bad_amount")]
+    entries = _entries(spark, [(n, "order_info", "INSERT", [], _image(id=i, create_time=t, total_amount=a))
+                               for n, (i, t, a, _) in enumerate(cases)])
+    rows = checked_orders(row_changes(entries, "order_info", ["INSERT"]))
+    assert [r.reason for r in rows.orderBy("entry_id").collect()] == [c[3] for c in cases]
+    fit = order_stream_rows(rows.where("reason is null"))
+    assert fit.where("id is null or create_time is null").count() == 0
+
+
+def test_order_messages_read_back_as_images(spark):
+    messages = spark.createDataFrame([(1, 0, '{"id":"7","provinceId":"3","createTime":"2025-03-01","outTradeNo":""}'),
+                                      (2, 0, "broken")], "entry_id long, row_no int, value string")
+    good, bad = checked_orders(order_message_rows(messages)).orderBy("entry_id").collect()
+    values = {c["name"]: c["value"] for c in good.after}
+    assert (good.reason, values["id"], values["province_id"], values["out_trade_no"]) == (None, "7", "3", "")
+    assert bad.reason == "no_id"
+
+
+def test_posts_keep_their_text_where_they_cannot_be_decoded(spark):
+    posts = spark.createDataFrame([(1, 5, "a=1&log=%7B%22a%22%3A%22x+y%22%7D"), (2, 5, "log=%zz"), (3, 5, "{}"), (4, 5, None)],
+                                  "log_offset long, received_ms long, post string")
+    got = {r.log_offset: r.body for r in posted_logs(posts).collect()}
+    assert got == {1: '{"a":"x y"}', 2: "log=%zz", 3: "{}", 4: None}
