@@ -14,7 +14,11 @@ from shopstream.llm.components import stored
 from shopstream.llm.quality import N_STATISTICS, SAMPLE_ROWS, labelled_sample, statistics, statistics_of
 from shopstream.llm.word_arrays import word_hashes
 
-_BUCKETS = 1 << 15
+#: Words share a bucket by their hash; with fewer, common words would hide the telling ones.
+_BUCKET_BITS = 20
+_BUCKETS = 1 << _BUCKET_BITS
+#: Documents added to a word's counts, seen and expected, so that a chance find has little weight.
+_PRIOR = 1.0
 #: Passes over the documents at most, and the error of a domain's total, as a share of all tokens, that ends them.
 PASSES, TOLERANCE = 25, 1e-4
 
@@ -42,16 +46,16 @@ def _standard(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
 
 
 def _buckets(text: str) -> np.ndarray:
-    return np.unique(word_hashes(text.encode()) >> np.uint64(49)).astype(np.int64)
+    return np.unique(word_hashes(text.encode()) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
 
 def _log_odds(buckets: list[np.ndarray], y: np.ndarray, n_domains: int) -> np.ndarray:
-    """How much likelier a word is in documents of each domain than in all."""
+    """How much likelier a word is in documents of each domain than in all; a word seen rarely tells little."""
     seen = np.array([np.bincount(np.concatenate([b for b, k in zip(buckets, y) if k == d] or [np.zeros(0, int)]),
                                  minlength=_BUCKETS) for d in range(n_domains)], float)
     sizes = np.bincount(y, minlength=n_domains)[:, None]
     share = seen.sum(0) / max(1, sizes.sum())
-    return np.log((seen + 5 * share + 1e-3) / (sizes * share + 5 * share + 1e-3)).T
+    return np.log((seen + _PRIOR) / (sizes * share + _PRIOR)).T.astype(np.float32, order="C")
 
 
 def _evidence(words: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
@@ -75,20 +79,25 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], defa
     known = labelled.select("doc_id", "domain").filter(F.col("domain").isin(domains))
     got = labelled_sample(docs, known, rows).select("doc_id", measured("text").alias("m"), "domain").toArrow()
     got = got.sort_by("doc_id").to_pylist()
+    return fit_domains(np.array([r["m"]["stats"] for r in got]), [np.array(r["m"]["buckets"], np.int64) for r in got],
+                       np.array([domains.index(r["domain"]) for r in got], int), domains, default)
+
+
+def fit_domains(stats: np.ndarray, buckets: list[np.ndarray], y: np.ndarray, domains: list[str], default: str
+                ) -> DomainModel:
+    """Fit a classifier on texts' statistics and word buckets; ``y`` holds places in ``domains``."""
     n = len(domains)
-    if not got:
+    if not len(y):
         size = N_STATISTICS + n
         weights = np.zeros((size + 1, n))
         weights[-1, domains.index(default)] = 50
         return DomainModel(domains, np.zeros((_BUCKETS, n)), np.zeros(size), np.ones(size), weights)
-    y = np.array([domains.index(r["domain"]) for r in got])
-    buckets = [np.array(r["m"]["buckets"], np.int64) for r in got]
     # Each half gets its evidence from words of the other, as for texts not seen before.
     evidence, half = np.zeros((len(y), n)), np.arange(len(y)) % 2
     for side in (0, 1):
         fitted = _log_odds([b for b, h in zip(buckets, half) if h != side], y[half != side], n)
         evidence[half == side] = _evidence(fitted, [b for b, h in zip(buckets, half) if h == side])
-    x = np.hstack([np.array([r["m"]["stats"] for r in got]), evidence])
+    x = np.hstack([stats, evidence])
     mean, scale = x.mean(0), x.std(0) + 1e-6
     x, aim = _standard(x, mean, scale), np.eye(n)[y]
     weights, speed = np.zeros((x.shape[1], n)), 0.0

@@ -16,7 +16,7 @@ GOOD_FROM = 0.3
 #: The id that ends each document in the token store.
 END_ID = 2
 #: Shares of all tokens by kind of text.
-DOMAIN_WEIGHTS = {"clean": 0.92, "rough": 0.06, "toxic": 0.02}
+DOMAIN_WEIGHTS = {"clean": 0.93, "rough": 0.06, "toxic": 0.01}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

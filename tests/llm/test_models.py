@@ -73,3 +73,14 @@ def test_mix_reaches_its_targets(make_docs, sentence):
 def test_mix_of_nothing(make_docs):
     docs = make_docs(["a"]).filter("false")
     assert mixing.mix_documents(docs, docs.select("doc_id", F.lit("web").alias("domain")), {"web": 1}, "web").count() == 0
+
+
+def test_a_few_telling_words_show_among_many_others():
+    """Every fifth invented text holds three marking words; all others come from 100,000."""
+    draw = np.random.default_rng(7)
+    y = np.arange(1200) % 5 // 4
+    texts = [" ".join([f"w{w}" for w in draw.integers(0, 100_000, 300)] + ["marka", "markb", "markc"] * k) for k in y]
+    stats, words = np.array([quality.statistics(t) for t in texts]), [mixing._buckets(t) for t in texts]
+    model = mixing.fit_domains(stats[:900], words[:900], y[:900], ["plain", "marked"], "plain")
+    found = model.posteriors(stats[900:], words[900:])[:, 1] > 0.5
+    assert (found == y[900:]).mean() > 0.98
