@@ -265,14 +265,16 @@ def device_retention(logs: DataFrame, days=(1, 3, 7), tz: str = "UTC") -> DataFr
     s = valid_startups(logs, tz).select("mid", "log_date").distinct()
     marked = s.withColumn("first_date", F.min("log_date").over(Window.partitionBy("mid")))
     offset = F.datediff(F.col("log_date"), F.col("first_date"))
-    per = marked.where(offset.isin([0, *days])).groupBy("first_date").agg(
-        F.count_if(offset == 0).alias("cohort"), *[F.count_if(offset == n).alias(f"_r{n}") for n in days])
-    last = s.agg(F.max("log_date").alias("last")).first()["last"]
+    per = marked.groupBy("first_date").agg(
+        F.count_if(offset == 0).alias("cohort"), F.max("log_date").alias("seen"),
+        *[F.count_if(offset == n).alias(f"_r{n}") for n in days])
+    # One row per day: a window over all of them is tiny.
+    per = per.withColumn("last", F.max("seen").over(Window.partitionBy(F.lit(1))))
     rows = F.array(*[F.struct(F.lit(n).alias("day_n"), F.col(f"_r{n}").alias("retained")) for n in days])
-    out = per.select("first_date", "cohort", F.inline(rows))
-    observed = F.date_add(F.col("first_date"), F.col("day_n")) <= F.lit(last) if last else F.lit(False)
-    return out.where(observed).select("first_date", F.col("day_n").cast("int"), "retained", "cohort",
-                                      (F.col("retained") / F.col("cohort")).alias("rate"))
+    return (per.select("first_date", "cohort", "last", F.inline(rows))
+            .where(F.date_add(F.col("first_date"), F.col("day_n")) <= F.col("last"))
+            .select("first_date", F.col("day_n").cast("int"), "retained", "cohort",
+                    (F.col("retained") / F.col("cohort")).alias("rate")))
 
 
 def channel_new_devices(logs: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -16,11 +16,11 @@ from shopstream.plans.params import DEFAULT_DATE
 from shopstream.schemas import BUSINESS_TABLES, ORDER_INFO, PAYMENT_INFO, USER_INFO
 from shopstream.session import new_run_dir
 from shopstream.sources.tables import business_table_load as load_table
-from shopstream.sources.tables import read_feed, read_table, table_path
+from shopstream.sources.tables import read_table, table_path
 
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_feed(spark, base_dir, "change_entries")
+    return read_table(spark, base_dir, "change_entries")
 
 
 def image_sql(image: str, name: str) -> str:
@@ -338,12 +338,12 @@ USER_MIRROR_UPSERT_SQL = _mirror_sql("user_info", USER_FIELDS_SQL)
 
 def realtime_total(spark: SparkSession, base_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """Dashboard totals of ``date``: active devices, new devices, order amount."""
-    return metrics.realtime_total(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
+    return metrics.realtime_total(read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
 
 
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per day: launches, active and new devices, order count and amount."""
-    return metrics.daily_metrics(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir))
+    return metrics.daily_metrics(read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir))
 
 
 def _dashboard_sql() -> tuple[str, str]:
@@ -399,7 +399,7 @@ def business_table_load(spark: SparkSession, base_dir: str, target_dir: str | No
 
 def daily_buyer_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: active users, how many of them ordered that day, and the share."""
-    return orders.daily_buyer_conversion(read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir))
+    return orders.daily_buyer_conversion(read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir))
 
 
 def _conversion_sql() -> str:
@@ -419,7 +419,7 @@ DAILY_BUYER_CONVERSION_SQL = _conversion_sql()
 
 def realtime_hour(spark: SparkSession, base_dir: str, id: str = "dau", date=DEFAULT_DATE) -> DataFrame:
     """The dashboard's hourly curve of the metric ``id`` (``dau`` or ``orderAmount``) against the day before."""
-    curve = metrics.realtime_hour(id, read_feed(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
+    curve = metrics.realtime_hour(id, read_table(spark, base_dir, "app_logs"), _entries(spark, base_dir), date)
     return curve.select("hour", *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("today", "yesterday")])
 
 

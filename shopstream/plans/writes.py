@@ -15,7 +15,7 @@ from shopstream.operators.logs import on_dates
 from shopstream.operators.serving import merge_device_history
 from shopstream.plans.sales import sale_detail_frame
 from shopstream.sources.sinks import _versions, rebuild_partitions, write_new_version
-from shopstream.sources.tables import read_feed, read_table
+from shopstream.sources.tables import read_table
 from shopstream.streaming.jobs import DAU_SCHEMA
 
 
@@ -24,7 +24,7 @@ def rebuild_dau(spark: SparkSession, base_dir: str, target: str, first=None, las
     ``first`` .. ``last`` (all days when not given).  Only those ``log_date``
     partitions are overwritten, and a folder written by the DAU stream is
     refused, so a repair never touches the live stream's output."""
-    logs = read_feed(spark, base_dir, "app_logs")
+    logs = read_table(spark, base_dir, "app_logs")
     if first is not None:
         last = first if last is None else last
         logs = on_dates(logs, first, last)
@@ -49,14 +49,14 @@ def append_payments(spark: SparkSession, base_dir: str, target: str, date) -> No
 def write_order_mirror(spark: SparkSession, base_dir: str, root: str) -> str:
     """Write the current order table (feed applied by id) as a new version under ``root``."""
     mirror = orders.order_mirror_upsert(read_table(spark, base_dir, "order_info"),
-                                        read_feed(spark, base_dir, "change_entries"))
+                                        read_table(spark, base_dir, "change_entries"))
     return write_new_version(mirror, root)
 
 
 def write_user_mirror(spark: SparkSession, base_dir: str, root: str) -> str:
     """Write the current user table (feed applied by id) as a new version under ``root``."""
     mirror = orders.user_mirror_upsert(read_table(spark, base_dir, "user_info"),
-                                       read_feed(spark, base_dir, "change_entries"))
+                                       read_table(spark, base_dir, "change_entries"))
     return write_new_version(mirror, root)
 
 

@@ -59,28 +59,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, base_dir, name))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a feed over all cores before its rows are parsed.
-
-    Log bodies and change images are parsed row by row.  When a scan yields
-    fewer splits than the cluster has cores (a few large files with one row
-    group each), the rows are first spread round-robin so parsing runs on
-    every core.  A scan of many files already has enough splits and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a feed table (``app_logs`` or ``change_entries``) ready for parsing."""
-    return spread_for_parsing(read_table(spark, base_dir, name))
-
-
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast and order ``df``'s columns to the declared schema of table ``name``.
 
