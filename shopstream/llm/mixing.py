@@ -78,9 +78,11 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], defa
 
     known = labelled.select("doc_id", "domain").filter(F.col("domain").isin(domains))
     got = labelled_sample(docs, known, rows).select("doc_id", measured("text").alias("m"), "domain").toArrow()
-    got = got.sort_by("doc_id").to_pylist()
-    return fit_domains(np.array([r["m"]["stats"] for r in got]), [np.array(r["m"]["buckets"], np.int64) for r in got],
-                       np.array([domains.index(r["domain"]) for r in got], int), domains, default)
+    got = got.sort_by("doc_id")
+    measures = got["m"].combine_chunks()
+    return fit_domains(np.array(measures.field("stats").to_pylist()),
+                       [b.values.to_numpy() for b in measures.field("buckets")],
+                       np.array([domains.index(d) for d in got["domain"].to_pylist()], int), domains, default)
 
 
 def fit_domains(stats: np.ndarray, buckets: list[np.ndarray], y: np.ndarray, domains: list[str], default: str
