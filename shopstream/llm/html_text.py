@@ -36,12 +36,14 @@ _SCOPES = frozenset("table ul ol dl article section main body div".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score", "size", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "score", "size", "linked", "flat")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[_Node | str] = []
         self.score, self.size, self.linked = 0.0, 0, 0
+        #: Whether the element runs on within a line, with all it holds; a link does in any case.
+        self.flat = tag in _INLINE
 
 
 class _TreeBuilder(HTMLParser):
@@ -104,6 +106,7 @@ def _measure(root: _Node) -> list[_Node]:
             node.parent.size += node.size
             node.parent.linked += node.linked
             commas[node.parent] = commas.get(node.parent, 0) + commas[node]
+            node.parent.flat &= node.flat or node.parent.tag == "a"
     for node in kept:
         loose = node.tag not in _INLINE and any(isinstance(c, str) and c.strip() for c in node.children)
         if node.size and (node.tag in _PARAGRAPHS or loose):
@@ -119,10 +122,40 @@ def _measure(root: _Node) -> list[_Node]:
     return kept
 
 
-def _blocks(nodes: list[_Node]) -> list[str]:
-    """The text of elements, split where an element that is not inline starts or ends."""
+def _leave_out_links(top: _Node, best: _Node) -> None:
+    """Take lines that are links for a quarter or more out of the parts of ``top`` beside ``best``.
+
+    A part with fewer links stays as it is.
+    """
+    around, node = {top}, best.parent
+    while node is not None:
+        around.add(node)
+        node = node.parent
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        if node is best or node.dropped or node not in around and node.linked < 0.25 * node.size:
+            continue
+        left, line = [], []
+        for child in [*node.children, None]:
+            if isinstance(child, str) or child is not None and child.flat:
+                line.append(child)
+                continue
+            inner = [c for c in line if isinstance(c, _Node) and not c.dropped]
+            size = sum(c.size for c in inner) + sum(len(c.strip()) for c in line if isinstance(c, str))
+            if not size or sum(c.linked for c in inner) < 0.25 * size:
+                left += line
+            line = []
+            if child is not None:
+                left.append(child)
+                stack.append(child)
+        node.children = left
+
+
+def _blocks(top: _Node) -> list[str]:
+    """The text of an element, split where an element that is not inline starts or ends."""
     blocks, run = [], []
-    stack: list[_Node | str | None] = list(reversed(nodes))
+    stack: list[_Node | str | None] = [top]
     while stack:
         item = stack.pop()
         if isinstance(item, str):
@@ -144,10 +177,10 @@ def extract_text(html: str | None) -> str:
 
     Paragraphs earn points for length and commas, which pass to their
     ancestors, halved at each step and discounted by the share of linked text.
-    The container with most points is kept, with the siblings that have a fifth
-    of its points or are paragraphs with few links, and all blocks inside it.
-    Menus, adverts, forms and other marked parts are left out beforehand.  The
-    first container wins a tie.
+    The container with most points is kept, with all blocks inside it, and so is
+    everything around it but lines of links, up to the page's only article or
+    main element if it is in one.  Menus, adverts, forms and other marked parts
+    are left out beforehand.  The first container wins a tie.
     """
     builder = _TreeBuilder()
     builder.feed(html or "")
@@ -156,13 +189,16 @@ def extract_text(html: str | None) -> str:
         builder.close()
     kept = _measure(builder.root)
     best = max((n for n in kept if n.tag not in _INLINE and n.tag not in _PARAGRAPHS), key=lambda n: n.score)
-    if best.parent is None or best.tag in ("body", "article", "main") and not any(
-            n is not best and n.tag == best.tag for n in kept):
-        return "\n\n".join(_blocks([best]))
-    siblings = [n for n in best.parent.children if isinstance(n, _Node) and not n.dropped and (
-        n is best or n.score >= max(10, best.score / 5)
-        or n.tag in _PARAGRAPHS | {"h1", "h2"} and n.linked < 0.25 * n.size)]
-    return "\n\n".join(_blocks(siblings))
+    tags = [n.tag for n in kept]
+    top, node = builder.root, best
+    while node is not None:
+        if node.tag in ("article", "main") and tags.count(node.tag) == 1:
+            top = node
+        node = node.parent
+    if best.tag == "body" or best.tag in ("article", "main") and tags.count(best.tag) == 1:
+        top = best
+    _leave_out_links(top, best)
+    return "\n\n".join(_blocks(top))
 
 
 def main_text(html: Column) -> Column:

@@ -29,6 +29,18 @@ def test_main_text(body, text):
     assert html_text.extract_text(PAGE % body) == text
 
 
+LONG, SHORT = "word " * 79 + "word.", "Short, but " + "part of it " * 12 + "too."
+
+
+@pytest.mark.parametrize("page", [
+    "<div>%s</div><div>%s</div>Loose end<br>of it",
+    "<div><div>%s</div></div><div><div>%s</div></div>Loose end<br>of it",
+])
+def test_short_sections_beside_a_long_one_stay(page):
+    page = page % (f"<p>{LONG}</p>" * 5, f"<p>{SHORT}</p>" * 2) + "<div><a href=x>Home</a> | <a href=y>News</a></div>"
+    assert html_text.extract_text(PAGE % page).split("\n\n") == [LONG] * 5 + [SHORT] * 2 + ["Loose end of it"]
+
+
 def test_main_text_of_odd_pages(make_docs):
     pages = make_docs([None, "", "just, text", "<p>" * 3000 + "deep", "<div>" * 3000 + "deep, down", "<!-- open", "<a"])
     got = [r[0] for r in pages.select(html_text.main_text(F.col("text"))).collect()]
