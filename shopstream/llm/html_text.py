@@ -13,16 +13,20 @@ from pyspark.sql.functions import arrow_udf
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text; all others start a block of their own.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s
-    samp small span strike strong sub sup time tt u var wbr""".split())
-#: Elements that never hold main text.
-_DROPPED = frozenset("""aside audio button canvas dialog embed fieldset figcaption footer form head header iframe input
-    label math menu nav noscript object script select style svg template textarea title video""".split())
+    samp small span strike strong sub sup time tt u var wbr math maction menclose merror mfrac mi mmultiscripts mn mo mover
+    mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover
+    semantics""".split())
+#: Elements that never hold main text; annotations repeat a formula in another notation.
+_DROPPED = frozenset("""annotation annotation-xml aside audio button canvas dialog embed fieldset footer form head header
+    iframe input label menu nav noscript object script select style svg template textarea title video""".split())
 #: Names of classes, ids and roles that mark other than main text, as whole parts of a name.
 _OTHER_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|comments?|disqus|"
     r"replies|respond|sidebar|widget|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|complementary|contentinfo|search)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Elements whose ids are often made from a title, beside sections, so that a word in them marks nothing.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _MARK = re.compile("<[!/?a-zA-Z]")
 #: Elements whose text earns points for their ancestors.
 _PARAGRAPHS = frozenset("p pre td li blockquote dd".split())
@@ -36,7 +40,7 @@ _SCOPES = frozenset("table ul ol dl article section main body div".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score", "size", "linked", "flat")
+    __slots__ = ("tag", "parent", "children", "dropped", "score", "size", "linked", "flat", "inside")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -44,6 +48,8 @@ class _Node:
         self.score, self.size, self.linked = 0.0, 0, 0
         #: Whether the element runs on within a line, with all it holds; a link does in any case.
         self.flat = tag in _INLINE
+        #: Whether the element is an article or main element or in one.
+        self.inside = tag in ("article", "main") or parent is not None and parent.inside
 
 
 class _TreeBuilder(HTMLParser):
@@ -56,14 +62,25 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"})
         if tag in _ENDS_LIKE:
             self._close(_ENDS_LIKE[tag])
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        other = tag not in ("html", "body", "article", "main") and bool(_OTHER_PARTS.search(names))
+        other = tag not in ("html", "body", "article", "main") and self._is_marked(tag, attrs)
         node = _Node(tag, self.node, tag in _DROPPED or hidden or other)
         self.node.children.append(node)
         if tag not in _VOID:
             self.node = node
 
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a class, role or id names other than main text.
+
+        Ids made from titles do not count; a section's does outside an article if it is a mark as a whole.
+        """
+        names = " ".join(v for k, v in attrs if k in ("class", "role") and v)
+        name = next((v for k, v in attrs if k == "id" and v), "")
+        section = tag == "section" or "section" in names.split()
+        if not section and tag not in _TITLED or section and not self.node.inside and name.isalpha():
+            names += " " + name
+        return bool(_OTHER_PARTS.search(names))
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in _VOID and self.node.tag == tag and tag in ("svg", "path", "math"):

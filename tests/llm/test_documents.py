@@ -41,6 +41,18 @@ def test_short_sections_beside_a_long_one_stay(page):
     assert html_text.extract_text(PAGE % page).split("\n\n") == [LONG] * 5 + [SHORT] * 2 + ["Loose end of it"]
 
 
+@pytest.mark.parametrize("body, text", [
+    ('<article><h2 id="search-results">Search results</h2><section id="related-work"><p id="notice">Others</p></section>'
+     '<div class="section" id="comments"><p>Remarks</p></div><div id="sidebar">Offers</div></article>',
+     "Search results\n\nOthers\n\nRemarks"),
+    ('<div><section id="related-work"><p>Others</p></section><section id="comments"><p>I say</p></section></div>', "Others"),
+    ("<article><figure><img src=x><figcaption>A cat</figcaption></figure><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn>"
+     "<annotation>x=1</annotation></math> holds</article>", "A cat\n\nSo x=1 holds"),
+])
+def test_names_made_from_titles_captions_and_formulas_stay(body, text):
+    assert html_text.extract_text(PAGE % body) == text
+
+
 def test_main_text_of_odd_pages(make_docs):
     pages = make_docs([None, "", "just, text", "<p>" * 3000 + "deep", "<div>" * 3000 + "deep, down", "<!-- open", "<a"])
     got = [r[0] for r in pages.select(html_text.main_text(F.col("text"))).collect()]
