@@ -18,6 +18,8 @@ SAMPLE_ROWS = 20_000
 #: Log-probability that a change of language costs.
 SWITCH_COST = 12.0
 UNKNOWN = "und"
+#: Letters of labelled text from which a language can rule out texts.
+LEAST_LETTERS = 20_000
 _BUCKETS = 1 << 15
 #: First bytes of UTF-8 characters by script; all others count as Latin.
 SCRIPTS = {"greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD3), "hebrew": (0xD6, 0xD7), "arabic": (0xD8, 0xDB),
@@ -30,10 +32,16 @@ _BLOCK_WORDS = 1_000_000
 
 
 class Model(NamedTuple):
-    """Log-probabilities of letter triples by language, and of each language for a script."""
+    """Log-probabilities of letter triples by language, and of each language for a script.
+
+    ``used`` tells the scripts that some language uses, and ``least`` is the mean
+    log-probability of a triple from which a text can be in a language.
+    """
     languages: list[str]
     triples: np.ndarray
     scripts: np.ndarray
+    used: np.ndarray
+    least: np.ndarray
 
 
 def _letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,9 +84,13 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     triples, scripts = counts[:_BUCKETS] + 0.5, counts[_BUCKETS:]
     # A script narrows the choice to the languages that use it; one that none uses leaves all of them.
     uses = scripts >= 0.01 * scripts.sum(0)
-    uses |= ~uses.any(1, keepdims=True)
-    return Model(languages, np.log(triples / triples.sum(0)).astype(np.float32),
-                 np.where(uses, 0, -1e4).astype(np.float32))
+    used = uses.any(1)
+    uses |= ~used[:, None]
+    logs, sizes = np.log(triples / triples.sum(0)), counts[:_BUCKETS].sum(0)
+    # Halfway between the language's own text and letters drawn at random; with little text it rules nothing out.
+    least = ((counts[:_BUCKETS] * logs).sum(0) / np.maximum(1, sizes) - np.log(_BUCKETS)) / 2
+    return Model(languages, logs.astype(np.float32), np.where(uses, 0, -1e4).astype(np.float32), used,
+                 np.where(sizes < LEAST_LETTERS, -1e4, least).astype(np.float32))
 
 
 def _word_scores(text: str, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -167,3 +179,30 @@ def identify_language(text: Column, model: Model, cost: float = SWITCH_COST) ->
                         pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
 
     return labelled(text)
+
+
+def _fits(text: str, model: Model) -> bool:
+    triples, scripts, sizes = _letters(text)
+    starts = np.cumsum(sizes) - sizes
+    script = np.maximum.reduceat(scripts, starts)
+    known = model.used[script]
+    if 2 * sizes[known].sum() < sizes.sum():
+        return False
+    above = np.add.reduceat(model.triples[triples] - model.least, starts) + model.scripts[script]
+    return bool(above[known].max(1).sum() >= 0)
+
+
+def in_known_language(text: Column, lang: Column, model: Model) -> Column:
+    """Whether a text is in a language that labelled texts have.
+
+    A text with a label ``lang`` is.  Others are not if most of their letters
+    are in scripts that no learned language uses, or if their letter triples are
+    nearer to random ones than to any learned language.  If no language was
+    learned, all are.  NULL and texts without a letter are in no language.
+    """
+    @arrow_udf("boolean")
+    def known(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) and (label is not None or not model.languages or _fits(t, model))
+                         for t, label in zip(texts.to_pylist(), labels.to_pylist())], pa.bool_())
+
+    return known(text, lang)

@@ -131,3 +131,15 @@ def test_pipeline_keeps_clean_documents(spark, sentence, make_docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()) == list(range(40))
+
+
+def test_pipeline_rejects_only_languages_without_a_label(spark, sentence, make_docs):
+    rng = random.Random(11)
+    known, other = "the and of that with this from have there which would about", "się nie jest który przez tylko było może"
+    texts = [sentence(rng, 200, known) for _ in range(40)] + [
+        sentence(rng, 30, known), sentence(rng, 30, other), "это не тот язык", "这是另一种语言", "12", None]
+    docs = make_docs(texts).withColumn("lang", F.when(F.col("doc_id") < 40, "en"))
+    stage = corpus_pipeline.keep_known_languages
+    assert sorted(r["doc_id"] for r in stage(spark, docs, "").collect()) == list(range(41))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in stage(spark, unlabelled, "").collect()) == list(range(44))
