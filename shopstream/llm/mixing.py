@@ -107,6 +107,8 @@ def fit_domains(stats: np.ndarray, buckets: list[np.ndarray], y: np.ndarray, dom
     for _ in range(600):
         speed = 0.9 * speed - 0.3 * step * (x.T @ (_softmax(x @ weights) - aim) / len(x) + 1e-4 * weights)
         weights = weights + speed
+    # No text is taken for a domain without labelled documents.
+    weights[-1, np.bincount(y, minlength=n) == 0] -= 1000
     return DomainModel(domains, _log_odds(buckets, y, n), mean, scale, weights)
 
 
@@ -123,7 +125,8 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, whole: int) -> np.ndarray:
     posteriors times the domains' errors, so a pass over the documents sums a
     few numbers, and a rate follows from the summed gradients alone.  Steps are
     scaled by the curvature, and halved where the distance grows.  The domain
-    ``whole`` keeps its tokens; others are cut to their share, not repeated.
+    ``whole`` keeps its tokens; others are cut or repeated to reach their share,
+    unless they have no text at all.
     """
     n = len(shares)
     part = lambda k: F.col("n_tokens") * F.get("posteriors", F.lit(k))
@@ -138,7 +141,7 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, whole: int) -> np.ndarray:
     pull = np.zeros(n)
     now, curve = totals(pull)
     everything = now.sum()
-    target = np.minimum(now, shares * now[whole] / shares[whole])
+    target = np.where(now > 1e-9 * everything, shares * now[whole] / shares[whole], now)
     error, step = now - target, 1.0
     for _ in range(PASSES):
         if np.abs(error).max() <= TOLERANCE * everything or step < 1e-3:
@@ -153,14 +156,15 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, whole: int) -> np.ndarray:
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str) -> DataFrame:
-    """One row per document: ``doc_id, n_tokens, posteriors, rate, kept``.
+    """One row per document: ``doc_id, n_tokens, posteriors, rate, kept, times``.
 
-    ``weights`` are the shares of all tokens that each domain should have at
-    most, beside the tokens of the domain ``whole``, which are all used;
+    ``weights`` are the shares of all tokens that each domain should have,
+    beside the tokens of the domain ``whole``, which are all used;
     ``labelled`` (``doc_id, domain``) names the domain of some documents, and a
     classifier gives every document its likely domains.  ``rate`` is how often
-    to use a document; ``kept`` draws it with that chance by a hash of its id
-    and text, always for a rate of 1 or more.  Tokens are counted as words;
+    to use a document, and ``times`` how often it is drawn: the whole part of the
+    rate, and once more with the chance of the rest, by a hash of its id and
+    text.  ``kept`` documents are drawn at least once.  Tokens are counted as words;
     NULL text has none.  A NULL id is a document like any other.
     """
     if min(weights.values()) < 0 or weights.get(whole, 0) <= 0:
@@ -180,4 +184,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
     shares = np.array([weights[d] for d in domains]) / sum(weights.values())
     rate = _rate(fit_rates(soft, shares, domains.index(whole)))
     chance = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
-    return soft.select("doc_id", "n_tokens", "posteriors", rate.alias("rate"), (chance < rate).alias("kept"))
+    times = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
+    return (soft.withColumn("rate", rate).withColumn("times", times.cast("int"))
+            .select("doc_id", "n_tokens", "posteriors", "rate", (F.col("times") > 0).alias("kept"), "times"))
+
+
+def draw_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as many ``times`` as :func:`mix_documents` drew it; rows without an id stay once."""
+    others = mixed.filter("doc_id is not null and times != 1").groupBy("doc_id").agg(F.min("times").alias("_times"))
+    return (docs.join(others, "doc_id", "left")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
+            .select(docs.columns))

@@ -44,7 +44,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rates that bring clean, rough and toxic text to their shares of the tokens."""
-    return mixing.mix_documents(read_table(spark, folder, "documents"), text_domains(spark, folder), DOMAIN_WEIGHTS, "clean")
+    return mixing.mix_documents(read_table(spark, folder, "documents"), text_domains(spark, folder), DOMAIN_WEIGHTS,
+                                "clean").drop("times")
 
 
 def text_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,20 @@ def test_mix_reaches_its_targets(make_docs, sentence):
     assert mixed.filter("doc_id % 4 = 0 and n_tokens > 0 and not kept").count() <= 3
 
 
+def test_a_domain_below_its_share_is_repeated(make_docs, sentence):
+    rng = random.Random(12)
+    docs = make_docs([sentence(rng, 50, EN if i % 20 else DE) for i in range(800)])
+    labelled = docs.filter("doc_id < 400").select(
+        "doc_id", F.when(F.col("doc_id") % 20 > 0, "web").otherwise("books").alias("domain"))
+    mixed = mixing.mix_documents(docs, labelled, {"web": 0.85, "books": 0.1, "none": 0.05}, "web")
+    few, used = F.col("doc_id") % 20 == 0, F.col("rate") * F.col("n_tokens")
+    totals = mixed.agg(F.sum(F.when(few, used)), F.sum(F.when(~few, used))).first()
+    assert abs(totals[0] / totals[1] - 0.1 / 0.85) < 0.01 and abs(totals[1] / (760 * 50) - 1) < 0.02
+    drawn = mixing.draw_documents(docs, mixed)
+    counts = drawn.agg(F.count(F.when(few, 1)), F.count(F.when(~few, 1))).first()
+    assert drawn.columns == docs.columns and 80 <= counts[0] <= 100 and 740 <= counts[1] <= 780
+
+
 def test_mix_of_nothing(make_docs):
     docs = make_docs(["a"]).filter("false")
     assert mixing.mix_documents(docs, docs.select("doc_id", F.lit("web").alias("domain")), {"web": 1}, "web").count() == 0
