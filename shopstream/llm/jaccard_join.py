@@ -61,19 +61,20 @@ def shared_counts(sets: list[np.ndarray], rows: range) -> Iterator[np.ndarray]:
         yield np.bincount(owners[at], minlength=len(sets))
 
 
-def _links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], keys: np.ndarray, threshold: float
+def _links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], across: bool, threshold: float
            ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of similar ones, and the smallest id it is joined to, inside a pair of blocks.
 
-    With two sides only pairs across them count, as each side is compared with itself elsewhere.
+    ``across`` two different blocks only pairs of both sides count, as each is compared with itself elsewhere.
     """
+    if across and (sides == sides[0]).all():
+        return np.zeros(len(ids), np.int64), ids
     sizes = np.array([len(s) for s in sets])
     similar = np.zeros((len(ids), len(ids)), bool)
     for i, shared in enumerate(shared_counts(sets, range(len(sets)))):
-        near = np.flatnonzero(shared >= threshold * (sizes + sizes[i] - shared) - 1e-9)
-        similar[i, near[(keys[near] == keys[i]).any(1)]] = True
+        similar[i] = shared >= threshold * (sizes + sizes[i] - shared) - 1e-9
     np.fill_diagonal(similar, False)
-    if sides.any() and not sides.all():
+    if across:
         similar &= sides[:, None] != sides
     joined = ids.copy()
     while True:
@@ -126,13 +127,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     heads = members.groupBy("node").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).filter("n > 1")
     chained = members.join(heads, "node").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
     groups = stored(connected_components(chained).join(copies, F.col("id") == F.col("text_id"))
-                    .select("component", "text_id", "size", "nodes"), "jaccard-groups")
+                    .select("component", "text_id", "size"), "jaccard-groups")
     blocks = groups.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_HASHES)).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("text_id"), F.col("n_blocks")).cast("int")
     dealt = (groups.join(blocks, "component").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("component", "text_id", "nodes", F.least("own", "other").alias("low"),
+             .select("component", "text_id", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side")))
     sets = (docs.select(F.col("doc_id").alias("text_id"), "text")
             .join(groups.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
@@ -142,7 +143,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
         ids = table["text_id"].to_numpy()
         found, joined = _links(ids, np.array(table["side"].to_pylist()),
                                [h.values.to_numpy().view(np.uint64) for h in table["hashes"]],
-                               np.array(table["nodes"].to_pylist()), threshold)
+                               table["low"][0].as_py() != table["high"][0].as_py(), threshold)
         return pa.table({"a": ids, "b": joined, "n": found})
 
     links = stored(dealt.join(sets, "text_id").groupBy("component", "low", "high")

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.llm import jaccard_join
 from shopstream.llm.components import connected_components
 from shopstream.llm.exact_dedup import exact_duplicates
 from shopstream.llm.jaccard_join import prefix_length, similar_documents
@@ -69,6 +70,15 @@ def test_near_duplicates_match_brute_force(make_docs, sentence):
     assert [got[i]["class_id"] for i in range(5)] == [0, 1, 2, 3, 3]
 
 
+@pytest.mark.parametrize("n, block", [(150, 256), (12, 1)])
+def test_every_pair_of_a_group_counts_once(make_docs, monkeypatch, n, block):
+    """All pairs have a similarity of just 0.8; with blocks for one text each, some stay empty."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block)
+    base = " ".join(f"w{i}" for i in range(84))
+    docs = make_docs([f"{base} " + " ".join(f"t{t}x{i}" for i in range(10)) for t in range(n)])
+    assert {(r["class_id"], r["n_links"]) for r in similar_documents(docs).collect()} == {(0, n - 1)}
+
+
 def test_near_duplicates_of_nothing(make_docs):
     assert similar_documents(make_docs(["a"]).filter("false")).count() == 0
 
