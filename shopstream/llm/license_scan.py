@@ -16,11 +16,13 @@ class Template(NamedTuple):
     """A phrase to find and the label it gives.
 
     An exact phrase counts only where its words stand consecutively; others
-    may have words added, changed or missing.
+    may have words added, changed or missing, except within the parts in
+    ``telling``, which set a licence apart from similar ones.
     """
     label: str
     phrase: str
     exact: bool
+    telling: tuple[str, ...] = ()
 
 
 #: Names of licences, which count where they stand word for word.
@@ -31,17 +33,19 @@ NAMES = (
 )
 #: Usual notices, which may differ from the text in a few words.
 NOTICES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", False),
+    Template("apache-2.0", "licensed under the apache license version 2 0", False, ("apache license", "2 0")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              False),
-    Template("cc-by", "licensed under cc by 4 0", False),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", False),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", False),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", False),
-    Template("mit-notice", "released under the mit license", False),
+    Template("cc-by", "licensed under cc by 4 0", False, ("by 4 0",)),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", False, ("by nc 4 0",)),
+    Template("cc-by-sa", "licensed under cc by sa 4 0", False, ("by sa 4 0",)),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", False,
+             ("public license", "version 3")),
+    Template("mit-notice", "released under the mit license", False, ("mit license",)),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              False),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", False),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", False,
+             ("mozilla public license", "2 0")),
 )
 
 
@@ -51,10 +55,14 @@ def _template_pairs(spark, templates: Sequence[Template]) -> DataFrame:
         words = re.findall("[a-z0-9]+", t.phrase.lower())
         if not 2 <= len(words) <= 64:
             raise ValueError(f"a template needs 2 to 64 words: {t.phrase!r}")
-        rows += [(number, t.label, t.exact, len(words) - 1, i, list(pair)) for i, pair in
+        needed = (1 << len(words) - 1) - 1 if t.exact else 0
+        for part in map(str.split, t.telling):
+            at = next(i for i in range(len(words)) if words[i:i + len(part)] == part)
+            needed |= (1 << len(part) - 1) - 1 << at
+        rows += [(number, t.label, t.exact, len(words), needed, i, list(pair)) for i, pair in
                  enumerate(zip(words, words[1:]))]
     pairs = spark.createDataFrame(
-        rows, "template int, label string, exact boolean, n_pairs int, at int, pair array<string>")
+        rows, "template int, label string, exact boolean, size int, needed long, at int, pair array<string>")
     hashes = [F.xxhash64(F.get("pair", F.lit(i))) for i in range(2)]
     return pairs.withColumn("pair_hash", F.xxhash64(*hashes))
 
@@ -69,10 +77,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
     place in the template".  An exact phrase stands where a diagonal has all
     its pairs.  For other templates, diagonals up to ``slack`` words apart are
     merged, so inserted or missing words do not break a match, and the span
-    counts if it holds at least ``coverage`` of the template's pairs.
+    counts if its pairs hold at least ``coverage`` of the template's words, or
+    all but one, and the telling parts whole.
 
     Returns ``doc_id, label, exact, start, share, n_words``: the word where the
-    phrase starts (from 0) and the share of its pairs found; ``n_words`` is set
+    phrase starts (from 0) and the share of its words found; ``n_words`` is set
     on the document's own row only.  A NULL or empty text has 0 words.  Rows
     that repeat a document whole count once.
     """
@@ -82,22 +91,24 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
     # The words are compared after the join: as a join condition they would become a key, built for every row.
     same = F.slice("words", F.col("place") + 1, 2) == F.col("pair")
     votes = (places.join(pairs, F.col("hash") == F.col("pair_hash"), "left").filter(F.col("last") | same)
-             .select("doc_id", "template", "label", "exact", "n_pairs", "at",
+             .select("doc_id", "template", "label", "exact", "size", "needed", "at",
                      (F.col("place") - 1 - F.col("at")).alias("diagonal"),
                      F.when(F.col("last"), F.col("place") - 1).cast("long").alias("n_words"))
              .repartition("doc_id")
-             .groupBy("doc_id", "template", "label", "exact", "n_pairs", "diagonal")
+             .groupBy("doc_id", "template", "label", "exact", "size", "needed", "diagonal")
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("found"),
                   F.max("n_words").alias("n_words")))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
     spans = (votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(along))
-             .groupBy("doc_id", "template", "label", "exact", "n_pairs", "span")
-             .agg(F.bit_count(F.bit_or("found")).alias("n_found"), F.min("diagonal").alias("start"),
+             .groupBy("doc_id", "template", "label", "exact", "size", "needed", "span")
+             .agg(F.bit_or("found").alias("found"), F.min("diagonal").alias("start"),
                   F.max("n_words").alias("n_words"))
-             .withColumn("share", F.col("n_found") / F.col("n_pairs")))
-    enough = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(coverage)
+             .withColumn("n_found", F.bit_count(F.col("found").bitwiseOR(F.shiftleft("found", 1))))
+             .withColumn("share", F.col("n_found") / F.col("size")))
+    enough = ((F.col("found").bitwiseAND(F.col("needed")) == F.col("needed"))
+              & ((F.col("share") >= coverage) | (F.col("n_found") >= F.col("size") - 1)))
     return (spans.filter(F.col("template").isNull() | enough)
             .select("doc_id", "label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"),
                     "share", "n_words"))

@@ -42,6 +42,16 @@ def test_notice_with_an_inserted_word_is_found(make_docs):
     assert [(r["doc_id"], r["label"], r["start"]) for r in found] == [(0, "bsd", 1)]
 
 
+def test_notices_with_a_changed_or_missing_word_are_found(make_docs):
+    texts = {"Released under CC BY-SA 4.0": "cc-by-sa", "Released under CC BY 4.0": "cc-by",
+             "Licensed under CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "",
+             "Licensed under Apache License, Version 2.0": "apache,apache-2.0",
+             "Licensed under the Apache License, Version 1.1": "apache",
+             "Published under the MIT license": "mit,mit-notice", "Released under the new license": ""}
+    got = {r["doc_id"]: r["labels"] for r in license_report(make_docs(list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["a"]).filter("false")
     bench = none.select(F.col("doc_id").alias("item_id"), "text")
