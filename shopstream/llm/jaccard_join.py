@@ -1,4 +1,4 @@
-"""Joins documents whose sets of word runs are similar, through a forest of MinHash prefix trees."""
+"""Joins documents whose sets of word runs are similar, through equal prefixes of MinHash labels."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql.functions import arrow_udf
 from shopstream.llm.components import connected_components, stored
 from shopstream.llm.word_arrays import mix, shingles
 
-#: Prefix trees of the forest, and hashes in a full label.
+#: Labels of a text, and hashes in a full label.
 TREES, DEPTH = 16, 8
 #: Texts and hashes of one side that a task compares at once.
 BLOCK_TEXTS, BLOCK_HASHES = 256, 1_000_000
@@ -96,8 +96,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     none.  Columns of ``docs`` beside ``doc_id`` and ``text`` are ignored; a NULL
     id takes no part and keeps NULL as its class.
 
-    Labels of MinHash values form prefix trees, and texts that share a node at
-    the prefix length that reaches ``recall`` are candidates.  Candidates that
+    Each text has several labels of MinHash values, and texts that share a prefix
+    of the length that reaches ``recall`` are candidates.  Candidates that
     hang together form groups, whose sets are then compared exactly, large
     groups in pairs of blocks, so no task holds a whole group.
     """
