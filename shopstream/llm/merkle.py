@@ -18,18 +18,15 @@ BLOCK_LEVELS = 10
 BLOCK = FAN ** BLOCK_LEVELS
 NODES = "block long, node long, parent long, turn int, members array<binary>"
 
-#: The way of every leaf to the root: a row for each node that it meets.
-CLIMB_SQL = """
-WITH RECURSIVE climb AS (
-  SELECT leaf_no, block, parent, turn, found AS digest, X'' AS siblings, 0 AS step FROM {leaves}
-  UNION ALL
+_STEP = """
   SELECT c.leaf_no, c.block, n.parent, n.turn,
          unhex(sha2(lower(hex(reduce(transform(n.members, (m, i) -> if(i = c.turn, c.digest, m)), X'',
-                                     (a, m) -> concat(a, m)))), 256)),
-         reduce(filter(n.members, (m, i) -> i != c.turn), X'', (a, m) -> concat(a, m)), c.step + 1
-  FROM climb c JOIN {nodes} n ON n.block = c.block AND n.node = c.parent
-)
-SELECT leaf_no, digest, siblings, step FROM climb LIMIT ALL"""
+                                     (a, m) -> concat(a, m)))), 256)) AS digest,
+         reduce(filter(n.members, (m, i) -> i != c.turn), X'', (a, m) -> concat(a, m)) AS siblings, c.step + 1 AS step
+  FROM {below} c JOIN {{nodes}} n ON n.block = c.block AND n.node = c.parent"""
+#: The way of every leaf to the root: a row for each node that it meets.
+CLIMB_SQL = ("WITH RECURSIVE climb AS (" + _STEP.format(below="{leaves}") + "\n  UNION ALL" + _STEP.format(below="climb")
+             + ")\nSELECT leaf_no, digest, siblings, step FROM climb LIMIT ALL")
 
 
 def hex_text(digests: Column) -> Column:
@@ -159,10 +156,13 @@ def check_records(spark: SparkSession, path: str) -> DataFrame:
     """
     leaves, nodes, trees, top = (spark.read.parquet(f"{path}/{table}") for table in ("leaves", "nodes", "trees", "root"))
     root = F.lit(bytes(top.first().root) if not top.isEmpty() else None).cast("binary")
-    way = spark.sql(CLIMB_SQL, leaves=leaves, nodes=nodes).groupBy("leaf_no").agg(
+    starts = leaves.select("leaf_no", "block", "parent", "turn", F.col("found").alias("digest"), F.lit(0).alias("step"))
+    way = spark.sql(CLIMB_SQL, leaves=starts, nodes=nodes).groupBy("leaf_no").agg(
         F.array_sort(F.collect_list(F.struct("step", "siblings"))).alias("way"),
         F.max_by("digest", "step").alias("folded_root"))
-    proof = F.reduce("way.siblings", F.lit(b""), lambda a, s: F.concat(a, s))
-    return (leaves.join(way, "leaf_no").join(trees.select("tree", "source", "subroot"), "tree")
-            .select("doc_id", "source", "leaf", "subroot", root.alias("root"), proof.alias("proof"), "folded_root",
-                    (F.col("folded_root") == root).alias("verified")))
+    # A record that is alone has no way to go: it is the root.
+    proof = F.reduce(F.coalesce("way.siblings", F.array()), F.lit(b""), lambda a, s: F.concat(a, s))
+    folded = F.coalesce("folded_root", "found")
+    return (leaves.join(way, "leaf_no", "left").join(trees.select("tree", "source", "subroot"), "tree")
+            .select("doc_id", "source", "leaf", "subroot", root.alias("root"), proof.alias("proof"),
+                    folded.alias("folded_root"), (folded == root).alias("verified")))

@@ -24,7 +24,7 @@ COMMON_WORDS = {
 #: Content words in a chain; fewer at the end of a text.
 CHAIN = 3
 #: A word is a spot as well if none of so many words before it is common.
-STRETCH = 16
+STRETCH = 8
 #: Likeness below which two sets are taken for unlike without a comparison.
 LOWEST = 0.01
 #: Signatures compared at once.
