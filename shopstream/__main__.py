@@ -42,7 +42,7 @@ def _params(pairs):
 
 def _start_stream(spark, job, base_dir, out_dir, trigger):
     from shopstream.sources.streams import table_stream
-    from shopstream.streaming import jobs
+    from shopstream.streaming import devices, jobs
 
     def logs():
         return table_stream(spark, base_dir, "app_logs")
@@ -51,7 +51,7 @@ def _start_stream(spark, job, base_dir, out_dir, trigger):
         return table_stream(spark, base_dir, "change_entries")
 
     if job == "dau":
-        return jobs.start_dau_stream(logs(), out_dir, trigger=trigger)
+        return devices.start_dau_stream(logs(), out_dir, trigger=trigger)
     if job == "events":
         return jobs.start_event_stream(logs(), out_dir, trigger=trigger)
     if job == "log_collect":

@@ -19,11 +19,7 @@ from shopstream.plans.orders import (CDC_ORDER_RELAY_SQL, ORDER_FIELDS_SQL, ORDE
 from shopstream.plans.params import DEFAULT_LATE_DAYS
 from shopstream.session import new_run_dir
 from shopstream.sources.streams import posted_logs, table_stream
-from shopstream.streaming import jobs
-
-#: Days within which no start-up counts as late: a century.
-NO_LATE_LIMIT = 36_500
-
+from shopstream.streaming import devices, jobs
 
 def _logs(spark, base_dir, max_files_per_trigger=None):
     return table_stream(spark, base_dir, "app_logs", max_files_per_trigger)
@@ -37,18 +33,18 @@ def run_dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_
                    max_files_per_trigger: int | None = None) -> jobs.StreamRun:
     """Run the DAU job over ``app_logs`` to completion."""
     out = new_run_dir(spark, "dau_stream")
-    return jobs.start_dau_stream(_logs(spark, base_dir, max_files_per_trigger), out, late_days).await_all()
+    return devices.start_dau_stream(_logs(spark, base_dir, max_files_per_trigger), out, late_days).await_all()
 
 
 def dau_stream(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """The DAU table the streaming job appends: first start-up per device and UTC day."""
     run = run_dau_stream(spark, base_dir, late_days)
-    return jobs.read_dau_table(spark, run.outputs["dau"])
+    return devices.read_dau_table(spark, run.outputs["dau"])
 
 
 def stream_dau_by_hour(spark: SparkSession, base_dir: str, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """Newly active devices per day and hour, as last updated by the stream."""
-    return jobs.read_dau_by_hour(spark, run_dau_stream(spark, base_dir, late_days).outputs["hourly"])
+    return devices.read_dau_by_hour(spark, run_dau_stream(spark, base_dir, late_days).outputs["batches"])
 
 
 def event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,11 +125,11 @@ def dashboard_from_posts(spark: SparkSession, posts: DataFrame, entries: DataFra
     out = new_run_dir(spark, "dashboard")
     logs = jobs.start_log_collect(posted_logs(posts), f"{out}/logs").await_all()
     relay = jobs.start_order_relay(entries, f"{out}/relay").await_all()
-    dau = jobs.start_dau_stream(jobs.startup_topic(spark, logs.outputs["routed"]), f"{out}/dau",
-                                late_days=NO_LATE_LIMIT).await_all()
+    dau = devices.start_dau_stream(jobs.startup_topic(spark, logs.outputs["routed"]), f"{out}/dau",
+                                late_days=None).await_all()
     messages = spark.readStream.schema(jobs.ORDER_MESSAGE_SCHEMA).parquet(relay.outputs["topic"])
     orders = jobs.start_order_topic_stream(messages, f"{out}/orders").await_all()
-    return serving.hourly_numbers(jobs.read_dau_table(spark, dau.outputs["dau"]),
+    return serving.hourly_numbers(devices.read_dau_table(spark, dau.outputs["dau"]),
                                   jobs.read_order_table(spark, orders.outputs["orders"]))
 
 

@@ -16,7 +16,7 @@ from shopstream.operators.serving import merge_device_history
 from shopstream.plans.sales import sale_detail_frame
 from shopstream.sources.sinks import _versions, rebuild_partitions, write_new_version
 from shopstream.sources.tables import read_table
-from shopstream.streaming.jobs import DAU_SCHEMA
+from shopstream.streaming.devices import DAU_SCHEMA
 
 
 def rebuild_dau(spark: SparkSession, base_dir: str, target: str, first=None, last=None) -> None:

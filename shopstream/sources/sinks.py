@@ -60,11 +60,15 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly below ``path``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of partition ``column`` that have a folder directly below ``path``."""
-    p, fs = _fs_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return [n[len(column) + 1:] for n in names if n.startswith(f"{column}=")]
+    return [n[len(column) + 1:] for n in child_names(spark, path) if n.startswith(f"{column}=")]
 
 
 def read_rebuilt(df: DataFrame, path: str, partition_col: str) -> DataFrame:

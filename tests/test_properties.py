@@ -12,7 +12,7 @@ import pytest
 from shopstream import schemas
 from shopstream.operators import activity, orders
 from shopstream.sources.tables import read_table
-from shopstream.streaming import jobs
+from shopstream.streaming import devices
 
 DATES = ["2025-03-01", "2025-03-15", "2025-03-30"]
 
@@ -63,8 +63,8 @@ def test_stream_keys_do_not_depend_on_batch_cuts(spark, scratch, cuts):
     for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
         _write(src, f"part-{n:03d}.parquet", rows[a:b])
     stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
-    run = jobs.start_dau_stream(stream, os.path.join(scratch, "out"), late_days=1).await_all()
-    got = sorted((r.log_date, r.mid, r.area) for r in jobs.read_dau_table(spark, run.outputs["dau"]).collect())
+    run = devices.start_dau_stream(stream, os.path.join(scratch, "out"), late_days=1).await_all()
+    got = sorted((r.log_date, r.mid, r.area) for r in devices.read_dau_table(spark, run.outputs["dau"]).collect())
     batch = spark.createDataFrame([(o, "c", ms, b) for o, ms, b in rows], schemas.APP_LOGS)
     want = sorted((r.log_date, r.mid, r.area) for r in activity.dau_table(batch).collect())
     assert got == want

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopstream import schemas
-from shopstream.streaming import jobs
+from shopstream.streaming import devices, jobs
+from shopstream.streaming.spans import read_spans
 
 JUNE = dt.datetime(2020, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -50,8 +51,6 @@ def test_daily_dedup_across_batches_and_restarts(spark, scratch):
     out = os.path.join(scratch, "out")
     os.makedirs(src)
     offset = 0
-    dropped = 0
-    last_state_rows = None
     for n, batch in enumerate(BATCHES):
         rows = []
         for mid, day, hh, mm in batch:
@@ -60,18 +59,17 @@ def test_daily_dedup_across_batches_and_restarts(spark, scratch):
         _write_batch(src, n, rows)
         # Every run is a fresh query on the same checkpoint: a restart.
         stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
-        run = jobs.start_dau_stream(stream, out, late_days=1).await_all()
-        dropped += run.dropped_by_watermark(0)
-        progress = [p for p in run.queries[0].recentProgress if p.stateOperators]
-        if progress:
-            last_state_rows = progress[-1].stateOperators[0].numRowsTotal
-    got = jobs.read_dau_table(spark, os.path.join(out, "dau")).collect()
+        run = devices.start_dau_stream(stream, out, late_days=1).await_all()
+    got = devices.read_dau_table(spark, os.path.join(out, "dau")).collect()
     pairs = sorted((r.mid, r.log_date.day) for r in got)
     assert pairs == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 2), ("d", 1), ("e", 3), ("f", 3), ("g", 3)]
     b = [r for r in got if r.mid == "b"][0]
     assert b.log_hour == "12"
-    assert dropped == 1
-    assert last_state_rows == 5
+    late = devices.read_set_aside(spark, run.outputs["late"], devices.LATE_SCHEMA).collect()
+    assert [(r.mid, r.log_date.day) for r in late] == [("z", 1)]
+    # Only devices of the days still open are remembered.
+    kept = read_spans(spark, os.path.join(out, "_state", "devices"), "log_date date, mid string").distinct().collect()
+    assert sorted((r.mid, r.log_date.day) for r in kept if r.log_date.day > 1) == [("a", 2), ("c", 2), ("e", 3), ("f", 3), ("g", 3)]
 
 
 def test_event_stream_writes_each_offset_once(spark, scratch):
@@ -99,8 +97,8 @@ def test_dau_by_hour_follows_the_dau_stream(spark, scratch):
             offset += 1
         _write_batch(src, n, rows)
     stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
-    dau = jobs.start_dau_stream(stream, os.path.join(out, "dau"), late_days=1).await_all()
-    got = {(r.log_date.day, r.log_hour): r.dau for r in jobs.read_dau_by_hour(spark, dau.outputs["hourly"]).collect()}
+    dau = devices.start_dau_stream(stream, os.path.join(out, "dau"), late_days=1).await_all()
+    got = {(r.log_date.day, r.log_hour): r.dau for r in devices.read_dau_by_hour(spark, dau.outputs["batches"]).collect()}
     assert got == {(1, "01"): 1, (1, "12"): 1, (1, "23"): 1, (2, "00"): 2}
 
 
