@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.logs import parse_logs
+from shopstream.functions.time import utc_day_range_ms
+from shopstream.operators.activity import first_per_device
+from shopstream.operators.logs import parse_logs, valid_startups
 from shopstream.schemas import DAU_COLUMNS
+from shopstream.sources.sinks import partition_values
 from shopstream.sources.tables import path_exists
 from shopstream.streaming.jobs import AVAILABLE_NOW, StreamRun, append_batch
 from shopstream.streaming.spans import DELIVERED, delivered_bits, merged_bits, read_spans, with_delivered, write_span
@@ -60,7 +65,7 @@ def start_dau_stream(logs: DataFrame, out_dir: str, late_days: int | None = 1, t
     readers take the one with the smallest offset.  All of this lies in shared
     storage, and a replayed batch replaces what it wrote.
     """
-    run = StreamRun(outputs={k: f"{out_dir}/{k}" for k in ("dau", "late", "rejects", "batches")})
+    run = StreamRun(outputs={k: f"{out_dir}/{k}" for k in ("dau", "late", "rejects", "batches", "repairs")})
     offsets, devices = f"{out_dir}/_state/offsets", f"{out_dir}/_state/devices"
     # What the last batch left, read from its tables after a restart.
     newest: dict[int, dt.date | None] = {-1: None}
@@ -176,3 +181,42 @@ def read_set_aside(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if "batch_id" not in schema:
         schema += ", batch_id int"
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def repair_late_days(logs: DataFrame, outputs: dict[str, str]) -> list[dt.date]:
+    """Rebuild the days on which start-ups came too late for the stream, and name them.
+
+    ``logs`` is the archive of all logs, of which only those days are read;
+    ``outputs`` are those of :func:`start_dau_stream`.  The rebuilt days go to
+    ``repairs``, under the last batch whose late start-ups they include, so a
+    second repair finds nothing to do.  :func:`read_repaired_dau` puts them in
+    place of the streamed ones.
+    """
+    spark = logs.sparkSession
+    done = max(map(int, partition_values(spark, outputs["repairs"], "batch_id")), default=-1)
+    late = read_set_aside(spark, outputs["late"], LATE_SCHEMA).where(F.col("batch_id") > done)
+    touched = late.groupBy("log_date").agg(F.max("batch_id").alias("batch_id")).collect()
+    if touched:
+        days = sorted(r.log_date for r in touched)
+        received = reduce(or_, (F.col("received_ms").between(start, end - 1) for start, end in map(utc_day_range_ms, days)))
+        rows = first_per_device(valid_startups(logs.where(received)), columns=(*DAU_COLUMNS, "log_offset"))
+        (rows.repartition("log_date", F.pmod(F.hash("mid"), F.lit(8))).write.mode("overwrite").partitionBy("log_date")
+         .parquet(f"{outputs['repairs']}/batch_id={max(r.batch_id for r in touched)}"))
+    return sorted(r.log_date for r in touched)
+
+
+def read_repaired_dau(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
+    """The device table with its repaired days, each row's ``log_offset`` and its ``change``.
+
+    ``change`` is ``added`` where the stream lacked the device on that day,
+    ``replaced`` where it had another start-up of it, else ``kept``.
+    """
+    streamed = read_dau_table(spark, outputs["dau"], with_batch=True).drop("batch_id")
+    repairs = read_set_aside(spark, outputs["repairs"], DAU_TABLE)
+    newest = repairs.groupBy("log_date").agg(F.max("batch_id").alias("batch_id"))
+    old = streamed.select("log_date", "mid", F.col("log_offset").alias("old_offset"))
+    change = (F.when(F.col("old_offset").isNull(), "added").when(F.col("old_offset") != F.col("log_offset"), "replaced")
+              .otherwise("kept"))
+    repaired = repairs.join(newest, ["log_date", "batch_id"], "left_semi").join(old, ["log_date", "mid"], "left")
+    untouched = streamed.join(newest, "log_date", "left_anti").withColumn("change", F.lit("kept"))
+    return untouched.unionByName(repaired.withColumn("change", change).drop("batch_id", "old_offset"))

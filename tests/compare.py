@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("app_logs", "change_entries", "order_info", "order_detail", "user_info", "sku_info",
+TABLES = ("app_logs", "change_entries", "import_entries", "order_info", "order_detail", "user_info", "sku_info",
           "base_category1", "base_category2", "base_category3", "base_province", "base_region")
 
 

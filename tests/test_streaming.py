@@ -210,3 +210,21 @@ def test_a_replayed_batch_replaces_its_own_rows_and_a_large_one_is_split(spark,
     assert len(files) > 3
     assert len([f for f in os.listdir(os.path.join(scratch, "t", "day=2025-03-15", "batch_id=4"))
                 if f.endswith(".parquet")]) == 1
+
+
+def test_late_days_are_repaired_once(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    batches = [[(0, "a", 1, 9), (1, "b", 1, 5)], [(2, "c", 4, 1), (0, "a", 1, 9)], [(3, "a", 1, 2), (4, "d", 1, 3), (5, "c", 4, 2)]]
+    for n, batch in enumerate(batches):
+        _write_batch(src, n, [(offset, _ms(day, hour, 0), _startup(mid)) for offset, mid, day, hour in batch])
+        os.utime(os.path.join(src, f"batch-{n:03d}.parquet"), (n + 1, n + 1))
+    stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+    run = devices.start_dau_stream(stream, out, late_days=1).await_all()
+    figures = devices.read_set_aside(spark, run.outputs["batches"], devices.BATCH_SCHEMA).orderBy("batch_id").collect()
+    assert [(r.records, r.copies, r.startups, r.late, r.added) for r in figures] == [(2, 0, 2, 0, 2), (1, 1, 1, 0, 1), (3, 0, 3, 2, 0)]
+    logs = spark.read.schema(schemas.APP_LOGS).parquet(src)
+    assert devices.repair_late_days(logs, run.outputs) == [dt.date(2020, 6, 1)]
+    assert devices.repair_late_days(logs, run.outputs) == []
+    got = sorted((r.log_date.day, r.mid, r.log_offset, r.change) for r in devices.read_repaired_dau(spark, run.outputs).collect())
+    assert got == [(1, "a", 3, "replaced"), (1, "b", 1, "kept"), (1, "d", 4, "added"), (4, "c", 2, "kept")]
