@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.numbering import in_order, placed, runs_of
+from shopstream.session import new_run_dir
+
 #: Turns of a conversation that are rendered as one text.
 PART_TURNS = 2_000
 SCHEMA = ("conv_id long, speaker string, first_turn long, n_turns int, text string, "
@@ -41,35 +44,42 @@ def rotate_perspectives(turns: DataFrame, narrator: str = "system", part_turns:
     no speaker, so a conversation of its turns alone gives no row.  Turns are
     ordered by ``turn``, then speaker and text; NULL numbers come first, a NULL
     speaker is named ``unknown``, NULL text is empty, and repeated rows are
-    repeated turns.  A conversation of more than ``part_turns`` turns is
-    dealt out over tasks by its order and gives several rows, told apart by
-    ``first_turn``; others stay whole.
+    repeated turns.  A conversation of more than ``part_turns`` turns gives a
+    row for each ``part_turns`` of them, told apart by ``first_turn``; others
+    stay whole.
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     known = said.groupBy(F.col("conv_id").alias("conv")).agg(
         F.count("*").alias("size"), F.array_sort(F.collect_set("role")).alias("speakers"))
     joined = said.join(known, F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv")
-    long = F.col("size") > part_turns
     order = ["conv_id", "turn", "role", "text"]
+    parts = joined.filter(F.col("size") <= part_turns).withColumn("part", F.lit(0))
+    if not known.filter(F.col("size") > part_turns).isEmpty():
+        # A place in the order that does not depend on how the rows are spread over tasks.
+        name = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("name")
+        long = in_order(joined.filter(F.col("size") > part_turns).select("*", name).drop("size"), ["name", *order[1:]],
+                        new_run_dir(turns.sparkSession, "long-chats"))
+        numbered = placed(long, runs_of(long, ["name"]), ["name"]).drop("name", "at")
+        parts = parts.unionByName(numbered.withColumn("part", F.floor(F.col("place") / part_turns).cast("int")).drop("place"))
 
     def views(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv, group in groupby(rows, key=lambda r: r["conv_id"]):
-            while part := list(islice(group, part_turns)):
-                talk = [(r["role"], r["text"]) for r in part]
-                for speaker in part[0]["speakers"]:
-                    if speaker != narrator:
-                        text, masks = render(talk, speaker, narrator)
-                        yield {"conv_id": conv, "speaker": speaker, "first_turn": part[0]["turn"],
-                               "n_turns": len(part), "text": text, "masks": masks}
+        for (conv, _), group in groupby(rows, key=lambda r: (r["conv_id"], r["part"])):
+            part = list(group)
+            talk = [(r["role"], r["text"]) for r in part]
+            for speaker in part[0]["speakers"]:
+                if speaker != narrator:
+                    text, masks = render(talk, speaker, narrator)
+                    yield {"conv_id": conv, "speaker": speaker, "first_turn": part[0]["turn"],
+                           "n_turns": len(part), "text": text, "masks": masks}
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = views(row for batch in batches for row in batch.to_pylist())
         while block := list(islice(out, 200)):
             yield pa.RecordBatch.from_pylist(block, _ARROW)
 
-    return (joined.repartitionByRange("conv_id", *[F.when(long, F.col(c)) for c in order[1:]])
-            .sortWithinPartitions(*order).select(*order, "speakers").mapInArrow(rendered, SCHEMA))
+    return (parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order[1:])
+            .select(*order, "part", "speakers").mapInArrow(rendered, SCHEMA))
 
 
 _ARROW = pa.schema([("conv_id", pa.int64()), ("speaker", pa.string()), ("first_turn", pa.int64()),

@@ -21,10 +21,12 @@ _DROPPED = frozenset("""annotation annotation-xml aside audio button canvas dial
     iframe input label menu nav noscript object script select style svg template textarea title video""".split())
 #: Names of classes, ids and roles that mark other than main text, as whole parts of a name.
 _OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|comments?|disqus|"
-    r"replies|respond|sidebar|widget|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|sharing|"
+    r"(?:^|[\s_-])(?<!no-)(?<!with-)(?<!has-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|"
+    r"modal|sidebar|widget|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|complementary|contentinfo|search)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Names that mark what readers wrote, which may be longer than the page's own text.
+_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 #: Elements whose ids are often made from a title, beside sections, so that a word in them marks nothing.
 _TITLED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _MARK = re.compile("<[!/?a-zA-Z]")
@@ -40,10 +42,10 @@ _SCOPES = frozenset("table ul ol dl article section main body div".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score", "size", "linked", "flat", "inside")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "score", "size", "linked", "flat", "inside")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, False
         self.children: list[_Node | str] = []
         self.score, self.size, self.linked = 0.0, 0, 0
         #: Whether the element runs on within a line, with all it holds; a link does in any case.
@@ -63,14 +65,16 @@ class _TreeBuilder(HTMLParser):
         if tag in _ENDS_LIKE:
             self._close(_ENDS_LIKE[tag])
         hidden = any(k == "hidden" for k, _ in attrs)
-        other = tag not in ("html", "body", "article", "main") and self._is_marked(tag, attrs)
-        node = _Node(tag, self.node, tag in _DROPPED or hidden or other)
+        names = self._names(tag, attrs) if tag not in ("html", "body", "article", "main") else ""
+        node = _Node(tag, self.node, tag in _DROPPED or hidden or bool(_READERS.search(names)))
+        # A heading's or paragraph's names say how it looks rather than what it is.
+        node.marked = tag not in _TITLED and bool(_OTHER_PARTS.search(names))
         self.node.children.append(node)
         if tag not in _VOID:
             self.node = node
 
-    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether a class, role or id names other than main text.
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """The classes, role and id that may name other than main text.
 
         Ids made from titles do not count; a section's does outside an article if it is a mark as a whole.
         """
@@ -79,7 +83,7 @@ class _TreeBuilder(HTMLParser):
         section = tag == "section" or "section" in names.split()
         if not section and tag not in _TITLED or section and not self.node.inside and name.isalpha():
             names += " " + name
-        return bool(_OTHER_PARTS.search(names))
+        return names
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -105,6 +109,37 @@ class _TreeBuilder(HTMLParser):
             node = node.parent
 
 
+def _drop_marked(root: _Node) -> None:
+    """Drop the marked elements, but not one around the page's text.
+
+    That is one with titles or paragraphs, few links, and four times the text
+    that stands outside all marks; the marked elements in it are judged anew.
+    """
+    def looked_at(top: _Node) -> tuple[int, list[_Node], int, int, int]:
+        """The text of an element outside marks, the marked ones in it, and its text, links and structure in all."""
+        free, marked, size, linked, parts, stack = 0, [], 0, 0, 0, [(top, False, False)]
+        while stack:
+            node, inside, link = stack.pop()
+            if node.marked and node is not top and not inside:
+                marked.append(node)
+                inside = True
+            link |= node.tag == "a"
+            own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+            size, linked, free = size + own, linked + own * link, free + own * (not inside)
+            parts += 3 * (node.tag in ("h1", "h2", "article", "main")) + (node.tag == "p")
+            stack += [(c, inside, link) for c in node.children if isinstance(c, _Node) and not c.dropped]
+        return free, marked, size, linked, parts
+
+    free, marked, *_ = looked_at(root)
+    while marked:
+        looks = [looked_at(node) for node in marked]
+        around = [(look[2], i) for i, look in enumerate(looks) if look[2] > 4 * free and 2 * look[3] < look[2] and look[4] >= 3]
+        kept = max(around)[1] if around else None
+        for i, node in enumerate(marked):
+            node.dropped = i != kept
+        free, marked = (free + looks[kept][0], looks[kept][1]) if around else (free, [])
+
+
 def _measure(root: _Node) -> list[_Node]:
     """Set each kept element's size, linked characters and points; return the kept elements in page order."""
     kept, stack = [], [root]
@@ -197,13 +232,14 @@ def extract_text(html: str | None) -> str:
     The container with most points is kept, with all blocks inside it, and so is
     everything around it but lines of links, up to the page's only article or
     main element if it is in one.  Menus, adverts, forms and other marked parts
-    are left out beforehand.  The first container wins a tie.
+    are left out beforehand, but not a part around the page's text.  The first container wins a tie.
     """
     builder = _TreeBuilder()
     builder.feed(html or "")
     # What is left starts with a mark if the page breaks off inside a tag or comment, else it is text.
     if not _MARK.match(builder.rawdata):
         builder.close()
+    _drop_marked(builder.root)
     kept = _measure(builder.root)
     best = max((n for n in kept if n.tag not in _INLINE and n.tag not in _PARAGRAPHS), key=lambda n: n.score)
     tags = [n.tag for n in kept]

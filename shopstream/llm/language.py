@@ -44,6 +44,10 @@ class Model(NamedTuple):
     least: np.ndarray
 
 
+#: Hashes that documents are drawn by.
+_DRAWS = 1 << 62
+
+
 def _letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte in a word the bucket of the letter triple around it and its script; and the words' sizes."""
     data = np.frombuffer(text.lower().encode(), np.uint8)
@@ -56,13 +60,15 @@ def _letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return triples[inside], _SCRIPT_OF[data[inside]], ends - starts
 
 
+def drawn_below(rows: int, total: int) -> int:
+    """The hash below which about ``rows`` of ``total`` documents are drawn; never 0 while there are documents."""
+    return _DRAWS if total <= rows else rows * _DRAWS // total
+
+
 def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model on at most ``rows`` documents (``text, lang``) drawn by a hash; rows with a NULL are ignored."""
     known = docs.select("text", "lang").dropna()
-    drawn = known.withColumn("draw", F.xxhash64("text"))
-    total = known.count()
-    if total > rows:
-        drawn = drawn.filter(F.pmod("draw", F.lit(1 << 20)) < rows * (1 << 20) // total)
+    drawn = known.filter(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < drawn_below(rows, known.count()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}

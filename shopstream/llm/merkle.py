@@ -7,9 +7,11 @@ children's digests, written as hex text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.numbering import in_order, placed, runs_of
+
 #: Children of a node.
 FAN = 3
 #: Levels inside a block.  Nodes above are stored once for each block below
@@ -42,28 +44,6 @@ def record_digest(*columns: Column) -> Column:
     return F.unhex(F.sha2(F.concat(*map(part, columns)), 256))
 
 
-def _in_order(rows: DataFrame, order: list[str], path: str) -> DataFrame:
-    """``rows`` written in ``order`` and read back, ``at`` rising from row to row."""
-    spread = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    spread.withColumn("at", F.monotonically_increasing_id()).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def _runs(ordered: DataFrame, group: list[str]) -> DataFrame:
-    """Where each group begins in each sorted partition, the group's rows before that, and its ``size``."""
-    runs = ordered.groupBy(F.shiftright("at", 33).alias("part"), *group).agg(
-        F.min("at").alias("first"), F.count("*").alias("n"))
-    whole = Window.partitionBy(*group)
-    return runs.select("part", *group, "first", (F.sum("n").over(whole.orderBy("part")) - F.col("n")).alias("before"),
-                       F.sum("n").over(whole).alias("size"))
-
-
-def _placed(ordered: DataFrame, runs: DataFrame, group: list[str]) -> DataFrame:
-    """``ordered`` with the columns of its run and each row's ``place`` in its group."""
-    return (ordered.withColumn("part", F.shiftright("at", 33)).join(runs, ["part", *group])
-            .withColumn("place", F.col("at") - F.col("first") + F.col("before")).drop("part", "first", "before"))
-
-
 def _build(leaves: DataFrame, path: str) -> list[DataFrame]:
     """The levels above ``leaves`` (``tree, place, size, digest``), each written below ``path``.
 
@@ -111,14 +91,14 @@ def write_manifest(records: DataFrame, path: str) -> None:
     """
     spark, group = records.sparkSession, ["name"]
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    leaves = _in_order(records.select(name.alias("name"), "doc_id", "leaf", "found"), ["name", "doc_id", "leaf"],
+    leaves = in_order(records.select(name.alias("name"), "doc_id", "leaf", "found"), ["name", "doc_id", "leaf"],
                        f"{path}/ordered")
-    runs = _runs(leaves, group)
-    names = _in_order(runs.select("name", F.col("size").alias("n_leaves")).distinct(), group, f"{path}/names")
-    names = _placed(names, _runs(names, []), [])
+    runs = runs_of(leaves, group)
+    names = in_order(runs.select("name", F.col("size").alias("n_leaves")).distinct(), group, f"{path}/names")
+    names = placed(names, runs_of(names, []), [])
     n_trees = names.count()
     numbered = runs.join(names.select("name", F.col("place").alias("tree")), "name")
-    leaves = _placed(leaves, numbered, group).withColumn("digest", F.col("leaf"))
+    leaves = placed(leaves, numbered, group).withColumn("digest", F.col("leaf"))
     levels = _build(leaves, f"{path}/levels")
 
     roots = None

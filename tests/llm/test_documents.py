@@ -53,6 +53,13 @@ def test_names_made_from_titles_captions_and_formulas_stay(body, text):
     assert html_text.extract_text(PAGE % body) == text
 
 
+@pytest.mark.parametrize("names", ["layout with-sidebar", "site no-sidebar", "share page"])
+def test_a_marked_wrapper_keeps_the_text_but_not_its_own_side_parts(names):
+    readers = f"<div class='comments'><p>{SHORT}</p>" + f"<p>{LONG}</p>" * 9 + "</div>"
+    body = f"<h1 class='page-header'>Head</h1><p>{LONG}</p><p class='notice'>{SHORT}</p><div class='sidebar'>{SHORT}</div>"
+    assert html_text.extract_text(f"<body><div class='{names}'>{body}{readers}</div>") == f"Head\n\n{LONG}\n\n{SHORT}"
+
+
 def test_main_text_of_odd_pages(make_docs):
     pages = make_docs([None, "", "just, text", "<p>" * 3000 + "deep", "<div>" * 3000 + "deep, down", "<!-- open", "<a"])
     got = [r[0] for r in pages.select(html_text.main_text(F.col("text"))).collect()]
@@ -112,7 +119,10 @@ def test_every_speaker_is_the_assistant_once(spark):
                           "<|assistant|>\nYes<|end|>\n<|assistant|>\nYes<|end|>\n")
     assert [bo["text"][m["start"]:m["end"]] for m in bo["masks"]] == ["Hi<|end|>", "Yes<|end|>", "Yes<|end|>"]
     assert sum(r["n_turns"] for k, r in got.items() if k[:2] == (3, "s0")) == 25
-    assert all(r["n_turns"] <= 10 for r in got.values())
+    assert [r["n_turns"] for k, r in sorted(got.items(), key=str) if k[:2] == (3, "s0")] == [10, 10, 5]
+    shape = lambda parts: sorted((r["conv_id"] or 0, r["speaker"], r["first_turn"] or 0, r["text"]) for r in chat.rotate_perspectives(
+        table.repartition(parts), part_turns=10).collect())
+    assert shape(2) == shape(7)
     assert chat.rotate_perspectives(table.filter("false")).count() == 0
 
 

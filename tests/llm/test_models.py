@@ -52,6 +52,12 @@ def test_best_paths_match_every_sequence():
         assert abs(total(path) - best) < 1e-5
 
 
+def test_a_sample_of_a_huge_corpus_is_not_empty():
+    for total in (50 * 10**9, 10**13):
+        assert abs(language.drawn_below(20_000, total) / 2**62 * total - 20_000) < 1
+    assert language.drawn_below(20_000, 5) == 2**62
+
+
 def test_no_learned_language(make_docs):
     model = language.train(make_docs(["a"]).filter("false"))
     assert make_docs(["text"]).select(language.identify_language(F.col("text"), model)).first()[0]["lang"] == "und"
