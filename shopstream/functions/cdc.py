@@ -34,16 +34,6 @@ def image_has(image: Column, name: str) -> Column:
     return F.exists(image, lambda c: c["name"] == F.lit(name))
 
 
-def trim_values(image: Column, names) -> Column:
-    """The image with white space around the values of ``names`` removed; white space alone stays."""
-    bare = lambda v: F.regexp_replace(v, r"^\s+|\s+$", "")
-    return F.transform(image, lambda c: F.struct(
-        c["name"].alias("name"),
-        F.when(c["name"].isin(list(names)) & (bare(c["value"]) != ""), bare(c["value"]))
-        .otherwise(c["value"]).alias("value"),
-        c["is_null"].alias("is_null")))
-
-
 def columns_to_map(image: Column, camel_case: bool = False) -> Column:
     """Fold an image into ``MAP<STRING, STRING>`` of name to value text.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.cdc import columns_to_map, image_value, trim_values
+from shopstream.functions.cdc import columns_to_map, image_value
 from shopstream.functions.text import DECIMAL_NUMBER, decimal_amount, snake_to_camel, whole_number
 from shopstream.functions.time import parse_wall_clock, utc_date
 from shopstream.schemas import ORDER_INFO, USER_INFO
@@ -19,8 +19,7 @@ from shopstream.schemas import ORDER_INFO, USER_INFO
 ROWDATA = "ROWDATA"
 ORDER_TABLE = "order_info"
 USER_TABLE = "user_info"
-#: Columns of an order that hold a number or a time.
-TYPED_ORDER_COLUMNS = [f.name for f in ORDER_INFO.fields if f.dataType.simpleString() != "string"]
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def rowdata(entries: DataFrame) -> DataFrame:
@@ -53,11 +52,13 @@ def row_changes(entries: DataFrame, table: str, event_types=None) -> DataFrame:
     return explode_rows(on_table(entries, table, event_types))
 
 
-def _typed(image: Column, schema) -> list[Column]:
+def _typed(image: Column, schema, trimmed: bool = False) -> list[Column]:
     cols = []
     for field in schema.fields:
         text = image_value(image, field.name)
         t = field.dataType.simpleString()
+        if trimmed and t != "string":
+            text = F.trim(text, F.lit(WHITE_SPACE))
         if t in ("bigint", "int"):
             c = whole_number(text, t)
         elif t.startswith("decimal"):
@@ -114,11 +115,6 @@ def cdc_order_relay(entries: DataFrame) -> DataFrame:
     return r.select("entry_id", "row_no", columns_to_map(F.col("after"), camel_case=True).alias("fields"))
 
 
-def order_message(fields: Column) -> Column:
-    """A relay record as the JSON text published to the order topic."""
-    return F.to_json(fields)
-
-
 def order_rejects(entries: DataFrame) -> DataFrame:
     """Inserted order rows that cannot be typed, with the first failing reason:
     ``no_id``, ``bad_create_time`` or ``bad_amount``.  No values are shown."""
@@ -141,20 +137,22 @@ def order_message_rows(messages: DataFrame) -> DataFrame:
 
 
 def checked_orders(rows: DataFrame) -> DataFrame:
-    """Inserted order images (``entry_id, row_no, after``) with the ``reason`` to reject them.
+    """Inserted order images (``entry_id, row_no, after``) as typed orders, with the ``reason`` to reject them.
 
-    White space around numbers and times is removed.  ``reason`` says why the
-    order table cannot take the row (``no_id``, ``bad_create_time``,
+    White space around numbers and times does not count.  ``reason`` says why
+    the order table cannot take the row (``no_id``, ``bad_create_time``,
     ``bad_amount``, also for an amount that is too large) and is NULL where it can.
     """
-    r = rows.select("entry_id", "row_no", trim_values(F.col("after"), TYPED_ORDER_COLUMNS).alias("after"))
     a = F.col("after")
-    created, amount_text = image_value(a, "create_time"), image_value(a, "total_amount")
-    readable_time = created.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$") & parse_wall_clock(created).isNotNull()
-    return r.withColumn("reason", F.when(whole_number(image_value(a, "id")).isNull(), F.lit("no_id"))
-                        .when(~F.coalesce(readable_time, F.lit(False)), F.lit("bad_create_time"))
-                        .when(amount_text.isNotNull() & decimal_amount(amount_text, 10, 2).isNull(),
-                              F.lit("bad_amount")))
+    created, amount = (F.trim(image_value(a, c), F.lit(WHITE_SPACE)) for c in ("create_time", "total_amount"))
+    # Read only once: Spark does not copy expressions through a generator into the filters on its output.
+    typed = rows.select("entry_id", "row_no", F.inline(F.array(F.struct(
+        *_typed(a, ORDER_INFO, trimmed=True), created.alias("_created"), amount.alias("_amount")))))
+    reason = (F.when(F.col("id").isNull(), F.lit("no_id"))
+              .when(~F.coalesce(F.col("_created").rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$") & F.col("create_time").isNotNull(), F.lit(False)),
+                    F.lit("bad_create_time"))
+              .when(F.col("_amount").isNotNull() & F.col("total_amount").isNull(), F.lit("bad_amount")))
+    return typed.withColumn("reason", reason).drop("_created", "_amount")
 
 
 def feed_changes(entries: DataFrame, table: str) -> DataFrame:

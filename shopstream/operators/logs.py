@@ -59,8 +59,8 @@ def parse_logs(logs: DataFrame, tz: str = "UTC") -> DataFrame:
     ``ts`` (= ``received_ms``; a client ``ts`` is ignored) and the UTC date
     parts.  One output row per input row.
     """
-    j = parse_log_body(F.col("body"))
-    listed = logs.select("log_offset", "received_ms", "body", j.alias("_all"))
+    # Spark does not copy the parse through a generator into the filters on what it gives.
+    listed = logs.select("log_offset", "received_ms", "body", F.explode(F.array(parse_log_body(F.col("body")))).alias("_all"))
     parsed = listed.select("log_offset", "received_ms", "body", is_json_object(F.col("_all")).alias("parsed"),
                            F.get("_all", F.lit(0)).alias("_j"))
     mid = variant_text(F.col("_j.mid"))

@@ -209,14 +209,11 @@ def user_mirror_upsert(users: DataFrame, entries: DataFrame) -> DataFrame:
     return apply_last_changes(users, last_rows(entries, USER_TABLE, typed_user), USER_INFO)
 
 
-def order_stream_rows(inserts: DataFrame) -> DataFrame:
-    """Typed order rows from inserted images (``entry_id, row_no, after``) that the
-    order table can take: masked phone, creation date, hour and minute."""
-    typed = inserts.select("entry_id", "row_no", *typed_order(F.col("after")))
-    typed = typed.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
+def order_stream_rows(orders: DataFrame) -> DataFrame:
+    """Typed orders as the order table keeps them: masked phone, creation date, hour and minute."""
+    masked = orders.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
     parts = order_time_parts(F.col("create_time"))
-    return typed.select("entry_id", "row_no", *ORDER_INFO.fieldNames(),
-                        *[c.alias(n) for n, c in parts.items()])
+    return masked.select("entry_id", "row_no", *ORDER_INFO.fieldNames(), *[c.alias(n) for n, c in parts.items()])
 
 
 def daily_buyer_conversion(logs: DataFrame, entries: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -92,9 +92,10 @@ def test_orders_are_fit_for_the_table_or_rejected_with_a_reason(spark):
 def test_order_messages_read_back_as_images(spark):
     messages = spark.createDataFrame([(1, 0, '{"id":"7","provinceId":"3","createTime":"2025-03-01","outTradeNo":""}'),
                                       (2, 0, "broken")], "entry_id long, row_no int, value string")
+    values = {c["name"]: c["value"] for c in order_message_rows(messages).orderBy("entry_id").first().after}
+    assert (values["id"], values["province_id"], values["out_trade_no"]) == ("7", "3", "")
     good, bad = checked_orders(order_message_rows(messages)).orderBy("entry_id").collect()
-    values = {c["name"]: c["value"] for c in good.after}
-    assert (good.reason, values["id"], values["province_id"], values["out_trade_no"]) == (None, "7", "3", "")
+    assert (good.reason, good.id, good.province_id, good.out_trade_no) == (None, 7, 3, None)
     assert bad.reason == "no_id"
 
 

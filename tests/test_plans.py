@@ -58,3 +58,9 @@ def test_category_without_a_parent_has_no_parent_id(spark):
     c3 = spark.createDataFrame([(100, "d", 10), (101, "e", 11), (102, "f", 12)], "id long, name string, category2_id long")
     got = sorted((r.category3_id, r.category2_id, r.category1_id) for r in category_hierarchy(c1, c2, c3).collect())
     assert got == [(100, 10, 1), (101, 11, None), (102, 12, None)]
+
+
+def test_filters_on_parsed_logs_do_not_parse_again(spark, sf001):
+    for query in (activity.parse_event_logs, activity.route_logs, activity.dau_batch):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") <= 1

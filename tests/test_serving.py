@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shopstream.operators import activity, orders, serving
-from shopstream.operators.cdc import row_changes
+from shopstream.operators.cdc import checked_orders, row_changes
 from shopstream.operators.orders import order_stream_rows
 from shopstream.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def test_device_history_merges_day_by_day(spark, sf001):
 def test_order_metrics_from_the_order_table(spark, sf001):
     entries = read_table(spark, sf001, "change_entries")
     ins = row_changes(entries, "order_info", ["INSERT"]).select("entry_id", "row_no", "after").distinct()
-    table = order_stream_rows(ins)
+    table = order_stream_rows(checked_orders(ins))
     assert serving.order_amount_total(table, DATE).first() == orders.order_amount_total(entries, DATE).first()
     got = sorted(serving.realtime_hour_order_amount(table, DATE).collect())
     assert got == sorted(orders.realtime_hour_order_amount(entries, DATE).collect())

@@ -93,12 +93,12 @@ def test_file_topics_round_trip(spark, scratch):
 
 def test_date_filter_prunes_dau_partitions(spark, scratch):
     from shopstream.sources import serving_scan
-    from shopstream.streaming.jobs import DAU_TABLE_SCHEMA
+    from shopstream.streaming.devices import DAU_TABLE
     path = os.path.join(scratch, "dau")
     import datetime as dt
-    rows = [(dt.date(2025, 3, d), "m", None, None, None, None, None, None, "startup", "01", "01:00", 0, 1)
+    rows = [(dt.date(2025, 3, d), "m", None, None, None, None, None, None, "startup", "01", "01:00", 0, 7, 1)
             for d in (14, 15)]
-    spark.createDataFrame(rows, DAU_TABLE_SCHEMA).write.partitionBy("log_date", "batch_id").parquet(path)
-    df = serving_scan(spark, path, DAU_TABLE_SCHEMA).where(F.col("log_date") == dt.date(2025, 3, 15))
+    spark.createDataFrame(rows, DAU_TABLE).write.partitionBy("log_date", "batch_id").parquet(path)
+    df = serving_scan(spark, path, DAU_TABLE).where(F.col("log_date") == dt.date(2025, 3, 15))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan and df.count() == 1
