@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shopstream.plans import activity, orders, params, sales, streams
+from shopstream.plans import activity, orders, params, reports, sales, streams
 from tests.compare import duck, rows_equal
 
 PARAMS = dict(date=params.DEFAULT_DATE, share=params.DEFAULT_HOT_SHARE,
@@ -25,7 +25,7 @@ def _cases(modules):
     return out
 
 
-BATCH = _cases([activity, orders, sales])
+BATCH = _cases([activity, orders, reports, sales])
 STREAMS = _cases([streams])
 
 
