@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,6 +85,63 @@ def _links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], across: b
         joined = low
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the texts of groups of ``n_blocks`` blocks out to every pair of blocks: ``low, high, side``."""
+    own = F.pmod(F.xxhash64("text_id"), F.col("n_blocks")).cast("int")
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"),
+                          "side": F.col("own") > F.col("other")}).drop("own", "other", "n_blocks"))
+
+
+def linked_ids(keys: np.ndarray, ids: np.ndarray, sketches: np.ndarray, least: float) -> np.ndarray:
+    """The smallest id that chains of alike sketches lead to from each row, inside runs of equal ``keys``."""
+    pairs = []
+    for apart in range(1, len(ids)):
+        first = np.flatnonzero(keys[apart:] == keys[:-apart])
+        if not len(first):
+            break
+        alike = (sketches[first] == sketches[first + apart]).mean(1) >= least
+        pairs.append(np.stack([first[alike], first[alike] + apart]))
+    a, b = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
+    joined = ids.copy()
+    while True:
+        before, low = joined.copy(), np.minimum(joined[a], joined[b])
+        np.minimum.at(joined, a, low)
+        np.minimum.at(joined, b, low)
+        if (joined == before).all():
+            return joined
+
+
+def _likely_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join the texts of each node whose sketches are about as alike as ``threshold``.
+
+    ``members`` has ``node, text_id, sketch, n_blocks``.  The share of equal
+    hashes estimates the similarity; five standard errors are allowed for, so
+    next to no pair at the threshold is missed.
+    """
+    least = threshold - 5 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in itertools.chain(batches, [None]):
+            parts = [b for b in (waiting, batch) if b is not None and len(b)]
+            if not parts:
+                continue
+            table = pa.Table.from_batches(parts)
+            keys = table["key"].to_numpy()
+            # The last run may go on in the next batch.
+            end = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
+            waiting = table.slice(end).combine_chunks().to_batches()[0] if end < len(keys) else None
+            if end:
+                ids = table["text_id"].to_numpy()[:end]
+                sketches = np.frombuffer(b"".join(table["sketch"].slice(0, end).to_pylist()), np.uint8)
+                joined = linked_ids(keys[:end], ids, sketches.reshape(end, -1), least)
+                yield pa.RecordBatch.from_pydict({"a": ids[joined != ids], "b": joined[joined != ids]})
+
+    dealt = _in_blocks(members).select(F.xxhash64("node", "low", "high").alias("key"), "text_id", "sketch")
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long").distinct()
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.995) -> DataFrame:
     """One row per document: ``doc_id, class_id, text_id, n_copies, n_links``.
 
@@ -97,22 +155,25 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     id takes no part and keeps NULL as its class.
 
     Each text has several labels of MinHash values, and texts that share a prefix
-    of the length that reaches ``recall`` are candidates.  Candidates that
-    hang together form groups, whose sets are then compared exactly, large
+    of the length that reaches ``recall`` are candidates.  Those whose labels
+    as a whole make the threshold likely are linked.  Texts that hang together
+    by such links form groups, whose sets are then compared exactly, large
     groups in pairs of blocks, so no task holds a whole group.
     """
     length = prefix_length(threshold, recall)
 
-    @arrow_udf("struct<content: binary, size: int, nodes: array<long>>")
+    @arrow_udf("struct<content: binary, size: int, nodes: array<long>, sketch: binary>")
     def signed(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             found = shingles((text.as_py() or "").encode(), words)
             both = np.array([np.bitwise_xor.reduce(found), mix(found).sum(dtype=np.uint64)], np.uint64)
-            rows.append({"content": both.tobytes(), "size": len(found),
-                         "nodes": _prefixes(signature(found), length)} if len(found) else None)
+            label = signature(found) if len(found) else None
+            rows.append(None if label is None else {
+                "content": both.tobytes(), "size": len(found), "nodes": _prefixes(label, length),
+                "sketch": mix(label).astype(np.uint8).tobytes()})
         return pa.array(rows, pa.struct([("content", pa.binary()), ("size", pa.int32()),
-                                         ("nodes", pa.list_(pa.int64()))]))
+                                         ("nodes", pa.list_(pa.int64())), ("sketch", pa.binary())]))
 
     @arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
@@ -122,19 +183,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     signs = stored(docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*"), "jaccard-signatures")
     copies = stored(signs.filter("doc_id is not null and content is not null").groupBy("content")
                     .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"),
-                         F.first("size").alias("size"), F.first("nodes").alias("nodes")), "jaccard-copies")
+                         F.first("size").alias("size"), F.first("nodes").alias("nodes"),
+                         F.first("sketch").alias("sketch")), "jaccard-copies")
     members = copies.select("text_id", F.explode("nodes").alias("node"))
-    heads = members.groupBy("node").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    chained = members.join(heads, "node").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
-    groups = stored(connected_components(chained).join(copies, F.col("id") == F.col("text_id"))
+    shared = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"),
+                                         F.count("*").alias("n")).filter("n > 1")
+    chained = _likely_links(members.join(shared, "node").drop("n").join(copies.select("text_id", "sketch"), "text_id"), threshold)
+    groups = stored(connected_components(chained).join(copies.drop("sketch", "nodes"), F.col("id") == F.col("text_id"))
                     .select("component", "text_id", "size"), "jaccard-groups")
     blocks = groups.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_HASHES)).cast("int").alias("n_blocks"))
-    own = F.pmod(F.xxhash64("text_id"), F.col("n_blocks")).cast("int")
-    dealt = (groups.join(blocks, "component").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("component", "text_id", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side")))
+    dealt = _in_blocks(groups.join(blocks, "component")).drop("size")
     sets = (docs.select(F.col("doc_id").alias("text_id"), "text")
             .join(groups.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
             .select("text_id", hashed("text").alias("hashes")))

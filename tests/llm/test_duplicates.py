@@ -79,6 +79,21 @@ def test_every_pair_of_a_group_counts_once(make_docs, monkeypatch, n, block):
     assert {(r["class_id"], r["n_links"]) for r in similar_documents(docs).collect()} == {(0, n - 1)}
 
 
+def test_texts_that_are_less_alike_form_no_group(spark, make_docs, monkeypatch):
+    """600 texts share 0.41 of their runs, and two of them more than 0.8."""
+    groups = []
+    found = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: groups.append(found(links)) or groups[-1])
+    base = " ".join(f"w{i}" for i in range(62))
+    texts = [f"{base} " + " ".join(f"t{t}x{i}" for i in range(42)) for t in range(600)]
+    texts[7] = texts[3] + " end"
+    own, other = runs(texts[0]), runs(texts[1])
+    assert 0.4 < len(own & other) / len(own | other) < 0.42
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar_documents(make_docs(texts)).collect()}
+    assert got == {i: (3, 1) if i in (3, 7) else (i, 0) for i in range(600)}
+    assert groups[0].groupBy("component").count().agg(F.max("count")).first()[0] < 10
+
+
 def test_near_duplicates_of_nothing(make_docs):
     assert similar_documents(make_docs(["a"]).filter("false")).count() == 0
 
