@@ -18,6 +18,8 @@ from shopstream.llm.word_arrays import mix, shingles
 TREES, DEPTH = 16, 8
 #: Texts and hashes of one side that a task compares at once.
 BLOCK_TEXTS, BLOCK_HASHES = 256, 1_000_000
+#: Rows of one or more nodes whose labels are compared at once.
+COMPARED_ROWS = 500
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -132,11 +134,17 @@ def _likely_links(members: DataFrame, threshold: float) -> DataFrame:
             # The last run may go on in the next batch.
             end = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
             waiting = table.slice(end).combine_chunks().to_batches()[0] if end < len(keys) else None
-            if end:
-                ids = table["text_id"].to_numpy()[:end]
-                sketches = np.frombuffer(b"".join(table["sketch"].slice(0, end).to_pylist()), np.uint8)
-                joined = linked_ids(keys[:end], ids, sketches.reshape(end, -1), least)
-                yield pa.RecordBatch.from_pydict({"a": ids[joined != ids], "b": joined[joined != ids]})
+            ids, sketches = table["text_id"].to_numpy(), table["sketch"]
+            cuts = np.concatenate([[0], np.flatnonzero(keys[1:end] != keys[:max(0, end - 1)]) + 1, [end]])
+            at = 0
+            while at < end:
+                # Some whole runs at a time, as the pairs of long runs take memory.
+                to = int(cuts[min(np.searchsorted(cuts, at + COMPARED_ROWS), len(cuts) - 1)])
+                rows = np.frombuffer(b"".join(sketches.slice(at, to - at).to_pylist()), np.uint8).reshape(to - at, -1)
+                joined = linked_ids(keys[at:to], ids[at:to], rows, least)
+                new = joined != ids[at:to]
+                yield pa.RecordBatch.from_pydict({"a": ids[at:to][new], "b": joined[new]})
+                at = to
 
     dealt = _in_blocks(members).select(F.xxhash64("node", "low", "high").alias("key"), "text_id", "sketch")
     return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long").distinct()
