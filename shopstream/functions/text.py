@@ -41,8 +41,3 @@ def trimmed_whole_number(text: Column, type_: str = "bigint") -> Column:
 def decimal_amount(text: Column, precision: int = 10, scale: int = 2) -> Column:
     """Plain decimal text (``123``, ``-4.5``) as ``DECIMAL(precision, scale)``, else NULL."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
-
-
-def blank_to_null(text: Column) -> Column:
-    """NULL for an empty or all-white-space text, else the text unchanged."""
-    return F.when(F.trim(text) != "", text)

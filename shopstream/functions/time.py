@@ -31,11 +31,6 @@ def utc_date(ms: Column) -> Column:
     return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / F.lit(DAY_MS)).try_cast("int"))
 
 
-def utc_day_start(ms: Column) -> Column:
-    """The instant of UTC midnight that starts the day of ``ms`` (a TIMESTAMP)."""
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(DAY_MS)))
-
-
 def utc_hour(ms: Column) -> Column:
     """UTC hour of day as ``'HH'``."""
     return _two_digits(F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS)))
