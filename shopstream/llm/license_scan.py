@@ -39,13 +39,24 @@ NOTICES = (
     Template("cc-by", "licensed under cc by 4 0", False, ("by 4 0",)),
     Template("cc-by-nc", "licensed under cc by nc 4 0", False, ("by nc 4 0",)),
     Template("cc-by-sa", "licensed under cc by sa 4 0", False, ("by sa 4 0",)),
+    Template("cc0", "dedicated to the public domain under cc0 1 0", False, ("cc0 1 0",)),
     Template("gpl-3.0", "licensed under the gnu general public license version 3", False,
-             ("public license", "version 3")),
+             ("gnu general public license", "version 3")),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+             "is hereby granted", False),
+    Template("lgpl", "licensed under the gnu lesser general public license", False, ("lesser general public license",)),
     Template("mit-notice", "released under the mit license", False, ("mit license",)),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              False),
+    Template("mit-warranty", "the software is provided as is without warranty of any kind express or implied including "
+             "but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement "
+             "in no event shall the authors or copyright holders be liable for any claim damages or other liability "
+             "whether in an action of contract tort or otherwise arising from out of or in connection with the software "
+             "or the use or other dealings in the software", False),
     Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", False,
              ("mozilla public license", "2 0")),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", False,
+             ("unencumbered software",)),
 )
 
 
@@ -53,16 +64,16 @@ def _template_pairs(spark, templates: Sequence[Template]) -> DataFrame:
     rows = []
     for number, t in enumerate(templates):
         words = re.findall("[a-z0-9]+", t.phrase.lower())
-        if not 2 <= len(words) <= 64:
-            raise ValueError(f"a template needs 2 to 64 words: {t.phrase!r}")
-        needed = (1 << len(words) - 1) - 1 if t.exact else 0
+        if len(words) < 2:
+            raise ValueError(f"a template needs 2 words or more: {t.phrase!r}")
+        needed = set()
         for part in map(str.split, t.telling):
             at = next(i for i in range(len(words)) if words[i:i + len(part)] == part)
-            needed |= (1 << len(part) - 1) - 1 << at
-        rows += [(number, t.label, t.exact, len(words), needed, i, list(pair)) for i, pair in
+            needed |= set(range(at, at + len(part) - 1))
+        rows += [(number, t.label, t.exact, len(words), sorted(needed), i, list(pair)) for i, pair in
                  enumerate(zip(words, words[1:]))]
     pairs = spark.createDataFrame(
-        rows, "template int, label string, exact boolean, size int, needed long, at int, pair array<string>")
+        rows, "template int, label string, exact boolean, size int, needed array<int>, at int, pair array<string>")
     hashes = [F.xxhash64(F.get("pair", F.lit(i))) for i in range(2)]
     return pairs.withColumn("pair_hash", F.xxhash64(*hashes))
 
@@ -96,19 +107,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
                      F.when(F.col("last"), F.col("place") - 1).cast("long").alias("n_words"))
              .repartition("doc_id")
              .groupBy("doc_id", "template", "label", "exact", "size", "needed", "diagonal")
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("found"),
-                  F.max("n_words").alias("n_words")))
+             .agg(F.collect_set("at").alias("found"), F.max("n_words").alias("n_words")))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
     spans = (votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(along))
              .groupBy("doc_id", "template", "label", "exact", "size", "needed", "span")
-             .agg(F.bit_or("found").alias("found"), F.min("diagonal").alias("start"),
-                  F.max("n_words").alias("n_words"))
-             .withColumn("n_found", F.bit_count(F.col("found").bitwiseOR(F.shiftleft("found", 1))))
+             .agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
+                  F.min("diagonal").alias("start"), F.max("n_words").alias("n_words"))
+             .withColumn("n_found", F.size(F.array_union("found", F.transform("found", lambda at: at + 1))))
              .withColumn("share", F.col("n_found") / F.col("size")))
-    enough = ((F.col("found").bitwiseAND(F.col("needed")) == F.col("needed"))
-              & ((F.col("share") >= coverage) | (F.col("n_found") >= F.col("size") - 1)))
+    loose = ((F.size(F.array_except("needed", "found")) == 0)
+             & ((F.col("share") >= coverage) | (F.col("n_found") >= F.col("size") - 1)))
+    enough = F.when(F.col("exact"), F.size("found") == F.col("size") - 1).otherwise(loose)
     return (spans.filter(F.col("template").isNull() | enough)
             .select("doc_id", "label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"),
                     "share", "n_words"))
