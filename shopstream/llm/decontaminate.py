@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +11,48 @@ from shopstream.llm.expressions import gram_hash, padded_words, word_places
 WINDOW = 10
 #: Words hashed together.
 GRAM = 8
-#: Benchmark windows (about 300 bytes each) that are broadcast at once.
-BLOCK_ROWS = 250_000
+#: Bits of the filter that documents pass before they are shuffled: at most a million rows of 64, about 40 MB.
+FILTER_BITS = 1 << 26
 
 
-def _windows(texts: DataFrame, key: str, length: int) -> DataFrame:
-    """Each place in the texts with the fingerprint of the ``length`` words that start there.
+def _fingerprint(length: int) -> Column:
+    """The smallest hash of ``GRAM`` consecutive words among the ``length`` words from ``place``.
 
-    The fingerprint is the smallest hash of ``GRAM`` consecutive words in the
-    window; it is NULL where fewer than ``length`` words are left.
+    NULL where fewer than ``length`` words are left.
     """
     gram = min(GRAM, length)
     grams = [gram_hash(F.col("place") + i, gram) for i in range(length - gram + 1)]
     whole = (F.col("place") > 0) & (F.col("place") + length < F.size("hashes"))
-    smallest = F.least(*grams) if len(grams) > 1 else grams[0]
-    return word_places(texts, key, "text").withColumn("fingerprint", F.when(whole, smallest))
+    return F.when(whole, F.least(*grams) if len(grams) > 1 else grams[0])
+
 
+def _benchmark_windows(benchmark: DataFrame, lengths: list[int]) -> DataFrame:
+    """The distinct windows of a benchmark: ``known`` (their fingerprint), ``window`` (their words), ``items``."""
+    places = word_places(benchmark, "item_id", "text")
+    length = F.least(F.size("words") - 2, F.lit(WINDOW))
+    own = F.coalesce(*[F.when(length == n, _fingerprint(n)) for n in lengths])
+    return (places.select("item_id", own.alias("known"), F.slice("words", F.col("place") + 1, length).alias("window"))
+            .filter("known is not null").groupBy("known", "window")
+            .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
 
-def _window_words(length: int) -> Column:
-    return F.slice("words", F.col("place") + 1, F.lit(length))
 
+def _likely(places: DataFrame, windows: DataFrame) -> DataFrame:
+    """The places whose fingerprint may be in ``windows``, with the words around them, and each document's end.
 
-def _places(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Where benchmark windows of ``length`` words stand in documents; each document's end also has a row."""
-    known = windows.withColumnRenamed("fingerprint", "known")
-    # The words are compared after the join: as a join condition they would become a key, built for every row.
-    return (_windows(docs, "doc_id", length)
-            .join(F.broadcast(known), F.col("fingerprint") == F.col("known"), "left")
-            .filter(F.col("last") | (_window_words(length) == F.col("window")))
-            .select("doc_id", F.when(F.col("last"), F.col("place") - 1).cast("long").alias("n_words"),
-                    F.col("place").alias("start"), (F.col("place") + length).alias("end"), "items"))
+    The filter has a fixed number of bits, so it can be broadcast for a benchmark of any size.
+    """
+    bit = lambda value: F.pmod(value, F.lit(FILTER_BITS))
+    bits = (windows.select(bit(F.col("known")).alias("bit"))
+            .groupBy(F.shiftright("bit", 6).alias("row"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int")))
+                 .alias("mask")))
+    at = bit(F.col("fingerprint"))
+    passes = F.call_function("getbit", F.col("mask"), (at % 64).cast("int")) == 1
+    return (places.join(F.broadcast(bits), F.shiftright(at, 6) == F.col("row"), "left")
+            .filter(F.col("last") | passes)
+            # The ends of documents have no fingerprint; a hash of the id spreads them over all tasks.
+            .select("doc_id", "last", "place", F.coalesce("fingerprint", F.xxhash64("doc_id")).alias("fingerprint"),
+                    F.when(~F.col("last"), F.slice("words", F.col("place") + 1, F.lit(WINDOW))).alias("ahead")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -55,33 +64,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sides the smallest hash of ``GRAM`` words in each sliding window is its
     fingerprint, so a shared window always shares one; fingerprints are joined
     and each hit is extended to the whole window, whose words must be equal.
-    Benchmark windows are broadcast in blocks of ``BLOCK_ROWS``, with a pass
-    over the documents per block and per window length, so a benchmark of any
-    size fits.
+
+    The documents are read once, whatever the size of the benchmark: only those
+    of their places are shuffled whose fingerprint passes a filter of
+    ``FILTER_BITS`` bits, made of all benchmark fingerprints.
 
     Returns ``doc_id, n_words, n_hit, items``.  NULL and empty texts have no
     words.  Rows that repeat a document whole count once.  A benchmark text
     with a NULL id counts in ``n_hit`` but is not listed.
     """
     sizes = benchmark.select(F.least(F.size(padded_words(F.col("text"))) - 2, F.lit(WINDOW)).alias("length"))
-    lengths = [r["length"] for r in sizes.filter("length > 0").distinct().collect()]
-    passes = []
-    for length in sorted(lengths) or [WINDOW]:
-        of_length = F.size(padded_words(F.col("text"))) - 2 >= WINDOW if length == WINDOW else (
-            F.size(padded_words(F.col("text"))) - 2 == length)
-        windows = (_windows(benchmark.filter(of_length), "item_id", length).filter("fingerprint is not null")
-                   .groupBy("fingerprint", _window_words(length).alias("window"))
-                   .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
-        blocks = math.ceil(windows.count() / BLOCK_ROWS) or 1
-        passes += [_places(docs, windows.filter(F.pmod("fingerprint", F.lit(blocks)) == block), length)
-                   for block in range(blocks)]
-    span = F.when(F.col("items").isNotNull(), F.struct("start", "end"))
+    lengths = sorted(r["length"] for r in sizes.filter("length > 0").distinct().collect()) or [WINDOW]
+    windows = _benchmark_windows(benchmark, lengths)
+    places = word_places(docs, "doc_id", "text")
+    if len(lengths) == 1:
+        places = places.withColumn("fingerprint", _fingerprint(lengths[0]))
+    else:
+        places = places.withColumn("fingerprint", F.explode(F.array(*[_fingerprint(n) for n in lengths])))
+    # The words are compared after the join: as a join condition they would become a second key.
+    same = F.slice("ahead", F.lit(1), F.size("window")) == F.col("window")
+    hits = (_likely(places, windows).join(windows, F.col("fingerprint") == F.col("known"), "left")
+            .filter(F.col("last") | same))
+    span = F.when(~F.col("last"), F.struct(F.col("place").alias("start"),
+                                           (F.col("place") + F.size("window")).alias("end")))
+    hits = hits.select("doc_id", F.when(F.col("last"), F.col("place") - 1).cast("long").alias("n_words"),
+                       span.alias("span"), F.when(~F.col("last"), F.col("items")).alias("items"))
     beyond = lambda done, s: F.struct(
         (done["n"] + s["end"] - F.least(F.greatest(done["end"], s["start"]), s["end"])).alias("n"),
         F.greatest(done["end"], s["end"]).alias("end"))
     none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    return (reduce(DataFrame.unionByName, passes).groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set(span)).alias("spans"),
+    return (hits.groupBy("doc_id")
+            .agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"),
                  F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
             .select("doc_id", "n_words", F.aggregate("spans", none, beyond)["n"].cast("long").alias("n_hit"), "items"))
 

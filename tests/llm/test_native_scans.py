@@ -3,10 +3,12 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopstream.llm import decontaminate
 from shopstream.llm.decontaminate import contamination_report, find_contamination
-from shopstream.llm.license_scan import license_report, scan_licenses
+from shopstream.llm.license_scan import Template, license_report, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,6 +54,21 @@ def test_notices_with_a_changed_or_missing_word_are_found(make_docs):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_templates_may_have_any_length(make_docs):
+    """A phrase of 700 invented words, of which one text lacks a few and another has only half."""
+    phrase = [f"w{i % 90}x{i // 7}" for i in range(700)]
+    texts = ["so " + " ".join(phrase), " ".join(phrase[:300] + phrase[302:]), " ".join(phrase[:350])]
+    templates = [Template("loose", " ".join(phrase), False), Template("exact", " ".join(phrase), True)]
+    found = scan_licenses(make_docs(texts), templates).filter("label is not null").collect()
+    assert sorted((r["doc_id"], r["label"], r["start"]) for r in found) == [(0, "exact", 1), (0, "loose", 1), (1, "loose", 0)]
+
+
+def test_lesser_licence_is_not_the_general_one(make_docs):
+    texts = ["Licensed under the GNU Lesser General Public License, version 3",
+             "licensed under the GNU General Public License version 3"]
+    assert [r["labels"] for r in license_report(make_docs(texts)).orderBy("doc_id").collect()] == ["gpl,lgpl", "gpl,gpl-3.0"]
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["a"]).filter("false")
     bench = none.select(F.col("doc_id").alias("item_id"), "text")
@@ -60,7 +77,10 @@ def test_empty_tables(make_docs):
     assert contamination_report(make_docs(["a b", None]), bench).filter("not contaminated").count() == 2
 
 
-def test_contamination_matches_a_plain_search(spark, make_docs, sentence):
+@pytest.mark.parametrize("filter_bits", [1 << 26, 64])
+def test_contamination_matches_a_plain_search(spark, make_docs, sentence, monkeypatch, filter_bits):
+    """With a filter of the usual size, and with one so small that nearly every place passes."""
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", filter_bits)
     rng = random.Random(2)
     items = [sentence(rng, n) for n in (30, 14, 10, 9, 4, 1, 0)] + [None, "zebra zebra zebra " * 6]
     items.append(items[0])
