@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.sources.tables import is_file
+from shopstream.sources.tables import is_file, table_path
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
@@ -21,13 +21,13 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     New files are picked up in the order they land; ``max_files_per_trigger``
     bounds the size of one micro-batch.
     """
-    base = base_dir.rstrip("/")
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_file(spark, f"{base}/{name}.parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-    return reader.parquet(f"{base}/{name}")
+    path = table_path(spark, base_dir, name)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
 
 
 def topic_source(spark: SparkSession, topic: str, fmt: str = "kafka",
