@@ -39,6 +39,7 @@ def folder(spark, tmp_path_factory):
 #: The values that a column of each query must have.
 EXPECTED = {
     "cdc_order_relay": ("entry_id", [1, 2]),
+    "dau_stream": ("mid", ["a", "b"]),
 }
 
 
