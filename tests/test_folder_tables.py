@@ -40,6 +40,7 @@ def folder(spark, tmp_path_factory):
 EXPECTED = {
     "cdc_order_relay": ("entry_id", [1, 2]),
     "dau_stream": ("mid", ["a", "b"]),
+    "event_stream": ("log_offset", [2, 3]),
 }
 
 
