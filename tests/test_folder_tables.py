@@ -41,6 +41,7 @@ EXPECTED = {
     "cdc_order_relay": ("entry_id", [1, 2]),
     "dau_stream": ("mid", ["a", "b"]),
     "event_stream": ("log_offset", [2, 3]),
+    "log_collect": ("log_offset", [0, 1, 2, 3]),
 }
 
 
