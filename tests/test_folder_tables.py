@@ -43,6 +43,7 @@ EXPECTED = {
     "event_stream": ("log_offset", [2, 3]),
     "log_collect": ("log_offset", [0, 1, 2, 3]),
     "order_relay_messages": ("entry_id", [1, 2]),
+    "order_stream": ("id", [7, 8]),
 }
 
 
