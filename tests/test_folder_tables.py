@@ -44,6 +44,7 @@ EXPECTED = {
     "log_collect": ("log_offset", [0, 1, 2, 3]),
     "order_relay_messages": ("entry_id", [1, 2]),
     "order_stream": ("id", [7, 8]),
+    "order_stream_rejects": ("entry_id", [1, 2]),
 }
 
 
