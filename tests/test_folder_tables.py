@@ -45,6 +45,7 @@ EXPECTED = {
     "order_relay_messages": ("entry_id", [1, 2]),
     "order_stream": ("id", [7, 8]),
     "order_stream_rejects": ("entry_id", [1, 2]),
+    "stream_dau_by_hour": ("dau", [2]),
 }
 
 
