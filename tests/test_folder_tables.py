@@ -46,6 +46,7 @@ EXPECTED = {
     "order_stream": ("id", [7, 8]),
     "order_stream_rejects": ("entry_id", [1, 2]),
     "stream_dau_by_hour": ("dau", [2]),
+    "stream_event_counts": ("events", [2]),
 }
 
 
