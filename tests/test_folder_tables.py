@@ -47,6 +47,7 @@ EXPECTED = {
     "order_stream_rejects": ("entry_id", [1, 2]),
     "stream_dau_by_hour": ("dau", [2]),
     "stream_event_counts": ("events", [2]),
+    "stream_order_amount_by_minute": ("orders", [2]),
 }
 
 
