@@ -67,3 +67,11 @@ def test_heavy_user_first_order_and_sales(spark):
     heavy = detail.where(F.col("user_id") == 1).agg(F.sum("sku_num"), F.sum("order_count")).first()
     assert (heavy[0], heavy[1]) == (3 * (n // 3), n // 3)
     assert detail.where(F.col("dt") == dt.date(2025, 3, 1)).count() > 0
+
+
+def test_joins_send_only_small_tables_to_every_task(spark):
+    from shopstream.operators.events import late_startups
+    logs = _skewed_logs(spark, 3000)
+    # A small estimate must not make the log itself the side that is sent.
+    late = _plan(late_startups(logs, 3, 1))
+    assert "SortMergeJoin" in late and "BroadcastHashJoin" not in late
