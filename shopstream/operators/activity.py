@@ -237,7 +237,8 @@ def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") ->
 
     Counts per (day, device) come from one aggregation; day totals are summed
     from the same aggregate (same columns, so its shuffle is shared) and
-    joined back by date -- a table of one row per day.
+    joined back by date -- a table of one row per day, and the side that is
+    sent to every task.
     """
     p = parse_logs(logs, tz).where(F.col("parsed") & F.col("mid_is_text"))
     recs = p.select("log_offset", "log_date", "mid", "is_startup").distinct()
@@ -246,7 +247,7 @@ def hot_device_report(logs: DataFrame, share: float = 0.01, tz: str = "UTC") ->
         F.count_if(F.col("is_startup")).alias("startups"))
     days = per.groupBy("log_date").agg(F.sum("records").alias("_day_total"),
                                        F.sum("startups").alias("_day_startups"))
-    joined = per.join(days, "log_date")
+    joined = per.join(F.broadcast(days), "log_date")
     return (joined.where(F.col("records") > F.lit(share) * F.col("_day_total"))
                   .select("log_date", "mid", "records", "startups",
                           (F.col("records") / F.col("_day_total")).alias("day_share")))
