@@ -99,11 +99,18 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
                  np.where(sizes < LEAST_LETTERS, -1e4, least).astype(np.float32))
 
 
-def _word_scores(text: str, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def _word_scores(text: str, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's score by language, its size, and whether a language uses its script."""
     triples, scripts, sizes = _letters(text)
     starts = np.cumsum(sizes) - sizes
-    return (np.add.reduceat(model.triples[triples], starts) + model.scripts[np.maximum.reduceat(scripts, starts)],
-            sizes)
+    script = np.maximum.reduceat(scripts, starts)
+    return np.add.reduceat(model.triples[triples], starts) + model.scripts[script], sizes, model.used[script]
+
+
+def _fits(scores: np.ndarray, sizes: np.ndarray, known: np.ndarray, path: np.ndarray, model: Model) -> bool:
+    """Whether the words are in the languages that ``path`` gives them."""
+    above = scores[np.arange(len(path)), path] - model.least[path] * sizes
+    return bool(2 * sizes[known].sum() >= sizes.sum() and above[known].sum() >= 0)
 
 
 def best_paths(scores: list[np.ndarray], cost: float) -> list[np.ndarray]:
@@ -150,8 +157,9 @@ def best_paths(scores: list[np.ndarray], cost: float) -> list[np.ndarray]:
 
 
 def _labelled(texts: list[str | None], model: Model, cost: float) -> list[dict]:
-    out = [{"lang": UNKNOWN, "score": 0.0, "spans": []} for _ in texts]
-    usable = [i for i, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
+    lettered = [any(map(str.isalpha, t or "")) for t in texts]
+    out = [{"lang": UNKNOWN, "score": 0.0, "spans": [], "known": known and not model.languages} for known in lettered]
+    usable = [i for i, known in enumerate(lettered) if known and model.languages]
     usable.sort(key=lambda i: len(texts[i]))
     block, held = [], 0
     for n, i in enumerate(usable):
@@ -159,56 +167,43 @@ def _labelled(texts: list[str | None], model: Model, cost: float) -> list[dict]:
         held += len(block[-1][2])
         if held < _BLOCK_WORDS and n + 1 < len(usable):
             continue
-        for (i, _, sizes), path in zip(block, best_paths([b[1] for b in block], cost)):
+        for (i, scores, sizes, known), path in zip(block, best_paths([b[1] for b in block], cost)):
             shares = np.bincount(path, sizes, len(model.languages)) / sizes.sum()
             starts = np.flatnonzero(np.diff(path, prepend=-1))
             out[i] = {"lang": model.languages[shares.argmax()], "score": float(shares.max()), "spans": [
                 {"start": int(a), "end": int(b), "lang": model.languages[path[a]]}
-                for a, b in zip(starts, [*starts[1:], len(path)])]}
+                for a, b in zip(starts, [*starts[1:], len(path)])], "known": _fits(scores, sizes, known, path, model)}
         block, held = [], 0
     return out
 
 
 def identify_language(text: Column, model: Model, cost: float = SWITCH_COST) -> Column:
-    """A struct ``lang, score, spans`` for a text.
+    """A struct ``lang, score, spans, known`` for a text.
 
     A word's letter triples give it a score for each language that uses its
     script, and the best sequence of labels, where each change costs ``cost``,
     splits the text into ``spans`` (``start`` and ``end`` count words from 0).
     ``lang`` covers most of the letters and ``score`` is its share of them.
     NULL and texts without a letter get ``und``, 0 and no spans.
+
+    ``known`` is false where most letters are in scripts that no learned
+    language uses, or where the letter triples are nearer to random ones than
+    to the languages of their spans.  If no language was learned, it is true
+    for every text with a letter.
     """
-    @arrow_udf("struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>")
+    @arrow_udf("struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>, known: boolean>")
     def labelled(texts: pa.Array) -> pa.Array:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
         return pa.array(_labelled(texts.to_pylist(), model, cost),
-                        pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
+                        pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span)), ("known", pa.bool_())]))
 
     return labelled(text)
 
 
-def _fits(text: str, model: Model) -> bool:
-    triples, scripts, sizes = _letters(text)
-    starts = np.cumsum(sizes) - sizes
-    script = np.maximum.reduceat(scripts, starts)
-    known = model.used[script]
-    if 2 * sizes[known].sum() < sizes.sum():
-        return False
-    above = np.add.reduceat(model.triples[triples] - model.least, starts) + model.scripts[script]
-    return bool(above[known].max(1).sum() >= 0)
-
-
 def in_known_language(text: Column, lang: Column, model: Model) -> Column:
-    """Whether a text is in a language that labelled texts have.
+    """Whether a text is in a language that labelled texts have, as :func:`identify_language` finds.
 
-    A text with a label ``lang`` is.  Others are not if most of their letters
-    are in scripts that no learned language uses, or if their letter triples are
-    nearer to random ones than to any learned language.  If no language was
-    learned, all are.  NULL and texts without a letter are in no language.
+    A text with a label ``lang`` is.  NULL and texts without a letter are in no language.
     """
-    @arrow_udf("boolean")
-    def known(texts: pa.Array, labels: pa.Array) -> pa.Array:
-        return pa.array([any(map(str.isalpha, t or "")) and (label is not None or not model.languages or _fits(t, model))
-                         for t, label in zip(texts.to_pylist(), labels.to_pylist())], pa.bool_())
-
-    return known(text, lang)
+    found = identify_language(text, model)
+    return found["known"] | (lang.isNotNull() & (found["lang"] != UNKNOWN))

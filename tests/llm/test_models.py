@@ -43,6 +43,14 @@ def test_languages_and_mixed_spans(make_docs, sentence):
     assert got[24]["lang"] == "en" and got[24]["score"] == 1
 
 
+def test_texts_in_other_languages_are_not_known(make_docs, sentence):
+    rng = random.Random(12)
+    model = language.train(make_docs([sentence(rng, 400, EN) for _ in range(40)]).withColumn("lang", F.lit("en")))
+    new = make_docs([sentence(rng, 30, EN), sentence(rng, 30, "się nie jest który przez tylko było może"), "это не тот язык", "12", None])
+    got = new.orderBy("doc_id").select(language.identify_language(F.col("text"), model).alias("found")).select("found.known")
+    assert [r.known for r in got.collect()] == [True, False, False, False, False]
+
+
 def test_best_paths_match_every_sequence():
     rng = np.random.default_rng(6)
     scores = [rng.normal(size=(n, 3)).astype(np.float32) for n in (1, 6, 4, 6, 2)]
