@@ -228,3 +228,29 @@ def test_late_days_are_repaired_once(spark, scratch):
     assert devices.repair_late_days(logs, run.outputs) == []
     got = sorted((r.log_date.day, r.mid, r.log_offset, r.change) for r in devices.read_repaired_dau(spark, run.outputs).collect())
     assert got == [(1, "a", 3, "replaced"), (1, "b", 1, "kept"), (1, "d", 4, "added"), (4, "c", 2, "kept")]
+
+
+def _jobs_so_far(spark):
+    spark.range(1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+
+def test_a_small_batch_takes_few_jobs_and_its_replay_counts_no_device_twice(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for n in range(4):
+        _write_batch(src, n, [(2 * n + k, _ms(1, 9, n), _startup(f"{n}-{k}")) for k in range(2)])
+        os.utime(os.path.join(src, f"batch-{n:03d}.parquet"), (n + 1, n + 1))
+
+    def hours():
+        stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run = devices.start_dau_stream(stream, out, late_days=1).await_all()
+        return [(r.log_hour, r.dau) for r in devices.read_dau_by_hour(spark, run.outputs["batches"]).collect()]
+
+    before = _jobs_so_far(spark)
+    assert hours() == [("09", 8)]
+    assert _jobs_so_far(spark) - before < 60
+    # As after a stop between a batch's last output and its commit.
+    for name in ("3", ".3.crc"):
+        os.remove(os.path.join(out, "_checkpoints", "dau", "commits", name))
+    assert hours() == [("09", 8)]
