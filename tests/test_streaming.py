@@ -254,3 +254,24 @@ def test_a_small_batch_takes_few_jobs_and_its_replay_counts_no_device_twice(spar
     for name in ("3", ".3.crc"):
         os.remove(os.path.join(out, "_checkpoints", "dau", "commits", name))
     assert hours() == [("09", 8)]
+
+
+def test_small_batches_send_few_tables_ahead_and_copies_far_apart_count_once(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+
+    def figures(first, batches):
+        for n, offsets in enumerate(batches, first):
+            _write_batch(src, n, [(offset, _ms(1, 9, n), _startup(str(offset))) for offset in offsets])
+            os.utime(os.path.join(src, f"batch-{n:03d}.parquet"), (n + 1, n + 1))
+        stream = spark.readStream.schema(schemas.APP_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run = devices.start_dau_stream(stream, out, late_days=1).await_all()
+        found = devices.read_set_aside(spark, run.outputs["batches"], devices.BATCH_SCHEMA).orderBy("batch_id").collect()
+        return [(r.records, r.copies, r.added) for r in found]
+
+    before, threshold = _jobs_so_far(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    near = [(2, 0, 2), (2, 0, 2), (1, 1, 1), (2, 0, 2)]
+    assert figures(0, [(1, 2), (3, 4), (1, 5), (6, 7)]) == near
+    assert _jobs_so_far(spark) - before < 40
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+    assert figures(4, [(2, 50_000_000), (50_000_000, 8)]) == [*near, (1, 1, 1), (1, 1, 1)]
