@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import decontaminate, jaccard_join, language, mixing, queries
 from shopstream.llm.components import stored
+from shopstream.session import hand_over_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -14,11 +15,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     NULL texts and those without a letter go.
     """
+    hand_over_small_batches(spark)
     return docs.filter(language.in_known_language(F.col("text"), F.col("lang"), language.train(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones; rows without an id stay."""
+    hand_over_small_batches(spark)
     extra = jaccard_join.similar_documents(docs).filter("doc_id != class_id")
     return docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -35,6 +38,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id stay.
     """
+    hand_over_small_batches(spark)
     mixed = mixing.mix_documents(docs, queries.text_domains(spark, sf_dir), queries.DOMAIN_WEIGHTS, "clean")
     return mixing.draw_documents(docs, mixed)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import (chat, decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, mixing,
                             quality, token_store)
-from shopstream.session import new_run_dir
+from shopstream.session import hand_over_small_batches, new_run_dir
 
 #: Score from which a document counts as good.
 GOOD_FROM = 0.3
@@ -88,6 +88,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_tokens(docs: DataFrame) -> DataFrame:
     """Write ``docs`` to a new token store in the shared folder and summarise it."""
+    hand_over_small_batches(docs.sparkSession)
     path = new_run_dir(docs.sparkSession, "tokens")
     token_store.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_ID)
     return token_store.token_summary(docs.sparkSession, path)

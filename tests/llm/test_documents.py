@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -153,3 +154,15 @@ def test_pipeline_rejects_only_languages_without_a_label(spark, sentence, make_d
     assert sorted(r["doc_id"] for r in stage(spark, docs, "").collect()) == list(range(41))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r["doc_id"] for r in stage(spark, unlabelled, "").collect()) == list(range(44))
+
+
+def test_stages_hand_whole_texts_to_python_in_small_batches(spark, make_docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes])})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = make_docs(["ant bee cat " * 400] * 4000).coalesce(1)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    found = [r["size"] for r in kept.select("text").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 4000 * 4800 and max(found) < 6_000_000
